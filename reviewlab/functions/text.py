@@ -119,6 +119,18 @@ def tokens_to_json(tokens: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
+def clean_tokens_json(clean: Column | str) -> Column:
+    """``tokens_to_json(tokenize(clean))`` for text made by ``clean_text``.
+
+    Cleaned text holds only a-z and single inner spaces, so no token needs
+    escaping and the JSON list is the text with every space replaced by
+    ``", "``; one string replacement instead of a per-token lambda.
+    """
+    clean = _col(clean)
+    body = F.concat(F.lit('["'), F.replace(clean, F.lit(" "), F.lit('", "')), F.lit('"]'))
+    return F.when(clean == "", F.lit("[]")).otherwise(body)
+
+
 def tokens_from_json(c: Column | str) -> Column:
     """Decode JSON token text back into an array of strings; null stays null."""
     return F.from_json(_col(c), "array<string>")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.functions import labels
+from reviewlab.sources.files import cut_lineage
 
 ALPHA = 1.0
 
@@ -40,7 +41,7 @@ def fit_naive_bayes(train_rows: DataFrame, alpha: float = ALPHA, uniform_prior:
     sums = entries.groupBy("sentiment", F.col("_e.term_index").alias("term_index")).agg(
         F.sum("_e.weight").alias("s")
     )
-    sums = sums.checkpoint(eager=True) if sums.sparkSession.sparkContext.getCheckpointDir() else sums
+    sums = cut_lineage(sums)
     stats = sums.groupBy("sentiment").agg(F.sum("s").alias("S")).collect()
     vocab = sums.agg(F.max("term_index")).collect()[0][0]
     v = (vocab + 1) if vocab is not None else 1

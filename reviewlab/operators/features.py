@@ -82,9 +82,7 @@ def combine_reviews(
 def clean_and_tokenize(df: DataFrame, source: str = "full_review") -> DataFrame:
     """Add ``clean_review`` and ``tokens``, the token list as JSON text."""
     with_clean = df.withColumn("clean_review", text.clean_text(source))
-    return with_clean.withColumn(
-        "tokens", text.tokens_to_json(text.tokenize(F.col("clean_review")))
-    )
+    return with_clean.withColumn("tokens", text.clean_tokens_json("clean_review"))
 
 
 def label_sentiment(df: DataFrame, score: str = "Reviewer_Score") -> DataFrame:
@@ -137,5 +135,5 @@ def repair_interim(features: DataFrame) -> DataFrame:
     repaired = features.withColumn("full_review", full)
     clean = F.coalesce(F.col("clean_review"), text.clean_text(F.col("full_review")))
     repaired = repaired.withColumn("clean_review", clean)
-    tokens = F.coalesce(F.col("tokens"), text.tokens_to_json(text.tokenize(F.col("clean_review"))))
+    tokens = F.coalesce(F.col("tokens"), text.clean_tokens_json("clean_review"))
     return repaired.withColumn("tokens", tokens).select(*features.columns)

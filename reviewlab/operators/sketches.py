@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.functions import labels, text
-from reviewlab.operators.tfidf import TfidfParams, term_structs
+from reviewlab.operators.tfidf import TfidfParams, explode_terms, ngram_order
 from pyspark import cloudpickle
 
 # The pandas functions below run on executors; shipping this module by value
@@ -41,10 +41,8 @@ HEAVY_HITTER_COUNTERS = 20_000
 def train_term_occurrences(reviews: DataFrame, params: TfidfParams = TfidfParams()) -> DataFrame:
     """(term, ngram, n) per term occurrence in a review with train copies; n = copies."""
     train = reviews.where(F.col("n_train") > 0)
-    exploded = train.select("n_train", F.explode(term_structs("clean_review", params)).alias("_t"))
-    return exploded.select(
-        F.col("_t.term").alias("term"), F.col("_t.ngram").alias("ngram"), F.col("n_train").alias("n")
-    )
+    exploded = explode_terms(train, "clean_review", ("n_train",), params)
+    return exploded.select("term", ngram_order("term").alias("ngram"), F.col("n_train").alias("n"))
 
 
 def approx_vocabulary_size(reviews: DataFrame, params: TfidfParams = TfidfParams()) -> DataFrame:

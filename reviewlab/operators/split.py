@@ -29,7 +29,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlab.sources.files import checkpoint_small
+from reviewlab.sources.files import cut_lineage
 
 TRAIN, TEST = "train", "test"
 
@@ -115,11 +115,11 @@ def stratified_split(
     )
     s = F.col(stratum)
     # Small table: at most strata x 65,536 rows, whatever the input size.
-    bucket_counts = checkpoint_small(
+    bucket_counts = cut_lineage(
         keyed.groupBy(s.alias(stratum), "_b").agg(F.count(F.lit(1)).alias("_bc"))
     )
     per_stratum = bucket_counts.groupBy(stratum).agg(F.sum("_bc").alias("c"))
-    quotas = checkpoint_small(split_quotas(per_stratum, stratum, test_size))
+    quotas = cut_lineage(split_quotas(per_stratum, stratum, test_size))
     n_strata = _check_split(quotas, stratum)
 
     # Running counts per stratum find the bucket where the quota is crossed.
@@ -143,7 +143,7 @@ def stratified_split(
         F.coalesce(F.col("_before"), F.lit(0)).alias("_before"),
         "quota",
     )
-    cuts = checkpoint_small(cuts)
+    cuts = cut_lineage(cuts)
     if n_strata <= BROADCAST_STRATA_LIMIT:
         cuts = F.broadcast(cuts)
 

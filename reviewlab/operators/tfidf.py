@@ -60,31 +60,62 @@ VOCABULARY_SCHEMA = T.StructType(
 
 
 def words(clean: Column | str) -> Column:
-    """Tokens of at least two characters, in order."""
-    return F.filter(text.tokenize(clean), lambda w: F.length(w) >= 2)
+    """Words of cleaned text: its space-separated tokens of at least two letters, in order.
+
+    Cleaned text holds only a-z and single inner spaces, so a split on the
+    space character (a plain string split, no regex) gives its tokens.
+    """
+    clean = F.col(clean) if isinstance(clean, str) else clean
+    return F.filter(F.split(clean, " "), lambda w: F.length(w) >= 2)
 
 
-def term_structs(clean: Column | str, params: TfidfParams = TfidfParams()) -> Column:
-    """Array of struct(term, ngram) for every n-gram occurrence of the text.
+def ngram_terms(word_list: Column | str, params: TfidfParams = TfidfParams()) -> Column:
+    """Array of every n-gram occurrence of a word list: the words, then their pairs.
 
-    Bigrams pair two slices of the word list; ``greatest(size - 1, 0)`` keeps
-    the slice length valid for texts of zero or one word.
+    Bigrams pair two slices of the list; ``greatest(size - 1, 0)`` keeps the
+    slice length valid for lists of zero or one word. A term is a bigram
+    exactly when it holds a space.
     """
-    w = words(clean)
+    w = F.col(word_list) if isinstance(word_list, str) else word_list
     parts = []
     if params.ngram_min <= 1 <= params.ngram_max:
-        parts.append(F.transform(w, lambda t: F.struct(t.alias("term"), F.lit(1).alias("ngram"))))
+        parts.append(w)
     if params.ngram_min <= 2 <= params.ngram_max:
         n = F.greatest(F.size(w) - 1, F.lit(0))
-        pairs = F.zip_with(
-            F.slice(w, 1, n), F.slice(w, 2, n), lambda a, b: F.concat(a, F.lit(" "), b)
+        parts.append(
+            F.zip_with(F.slice(w, 1, n), F.slice(w, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
         )
-        parts.append(F.transform(pairs, lambda t: F.struct(t.alias("term"), F.lit(2).alias("ngram"))))
-    if not parts:
+    if not parts or params.ngram_max > 2:
         raise ValueError("only unigrams and bigrams are supported")
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
+def ngram_order(term: Column | str) -> Column:
+    """1 for a unigram, 2 for a bigram (terms are letters joined by single spaces)."""
+    term = F.col(term) if isinstance(term, str) else term
+    return F.when(F.instr(term, " ") > 0, F.lit(2)).otherwise(F.lit(1))
+
+
+def explode_terms(
+    docs: DataFrame,
+    text_col: str,
+    keep: tuple[str, ...],
+    params: TfidfParams = TfidfParams(),
+    outer: bool = False,
+) -> DataFrame:
+    """One row per n-gram occurrence: ``keep`` columns and ``term``.
+
+    With ``outer`` a text without terms keeps one row whose term is null.
+
+    The word list is built in its own projection; Catalyst keeps that
+    projection separate (the list is used four times and is not cheap), so
+    each text is split once.
+    """
+    with_words = docs.select(*keep, words(text_col).alias("_w"))
+    explode = F.explode_outer if outer else F.explode
+    return with_words.select(*keep, explode(ngram_terms("_w", params)).alias("term"))
+
+
 def term_counts(
     docs: DataFrame,
     key: str = "review_id",
@@ -97,10 +128,9 @@ def term_counts(
     ``carry`` columns must be functions of the key; grouping by them adds no
     shuffle because the input is already partitioned by the key.
     """
-    exploded = docs.select(key, *carry, F.explode(term_structs(text_col, params)).alias("_t"))
-    return exploded.groupBy(key, *carry, F.col("_t.term").alias("term"), F.col("_t.ngram").alias("ngram")).agg(
-        F.count(F.lit(1)).cast("int").alias("tf")
-    )
+    exploded = explode_terms(docs, text_col, (key, *carry), params)
+    counted = exploded.groupBy(key, *carry, "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    return counted.select(key, *carry, "term", ngram_order("term").alias("ngram"), "tf")
 
 
 def distinct_reviews(rows: DataFrame, key: str = "review_id", text_col: str = "clean_review") -> DataFrame:
@@ -175,13 +205,16 @@ def weigh(
         key, *carry, "term_index", (scaled_tf * F.col("idf")).alias("_raw")
     )
     entries = F.array_sort(F.collect_list(F.struct("term_index", "_raw")))
-    grouped = raw.groupBy(key, *carry).agg(entries.alias("_e"))
-    norm = F.sqrt(F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["_raw"] * e["_raw"]))
+    # The norm is aggregated next to the entries, so the lambda below divides
+    # by a column instead of re-summing the array for every element.
+    grouped = raw.groupBy(key, *carry).agg(
+        entries.alias("_e"), F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm")
+    )
     return grouped.select(
         key,
         *carry,
         F.transform("_e", lambda e: e["term_index"]).alias("term_index"),
-        F.transform("_e", lambda e: e["_raw"] / norm).alias("weight"),
+        F.transform("_e", lambda e: e["_raw"] / F.col("_norm")).alias("weight"),
     )
 
 

@@ -26,7 +26,7 @@ from reviewlab.operators.fingerprint import dataset_fingerprint, fingerprint_val
 from reviewlab.operators.split import stratified_split
 from reviewlab.sources import feature_store, model_store
 from reviewlab.sources.files import (
-    checkpoint_small,
+    cut_lineage,
     is_complete,
     read_text_file,
     write_csv,
@@ -175,7 +175,7 @@ def split_reviews(
     rows = feat.model_input(features)
     split_rows = stratified_split(rows.select("review_id", "sentiment"), "sentiment", "review_id", test_size, seed)
     reviews = tfidf.reviews_with_split(rows, split_rows)
-    return checkpoint_small(reviews)
+    return cut_lineage(reviews)
 
 
 def expand_copies(reviews: DataFrame, split: str) -> DataFrame:

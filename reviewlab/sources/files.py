@@ -10,6 +10,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -112,12 +113,32 @@ def ensure_parent(path: str) -> None:
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
 
 
-def checkpoint_small(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate table in the shared checkpoint folder.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate table in the shared checkpoint folder.
 
-    Used for per-stratum and per-bucket summaries that several later steps
-    read: it cuts their lineage (a lost executor does not recompute the scan
-    behind them) and keeps the summary from being recomputed per use.
+    Used for tables that several later steps read (per-stratum summaries, the
+    per-review split table): a lost executor then re-reads the checkpoint
+    instead of recomputing the scan behind it. The rows are persisted while
+    the checkpoint is written, so the plan runs once rather than once for the
+    action and again for the checkpoint write.
+
+    The checkpoint is planned without adaptive execution: an adaptive plan
+    reports no output partitioning, so the checkpoint would forget that its
+    rows are hash-partitioned (by ``review_id``, say) and every later
+    aggregation or join on that key would shuffle again. Planned statically,
+    the partitioning is recorded and reused.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # A new Dataset, so its plan is made now, under the static setting.
+        static = df.select("*")
+        static.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return static.checkpoint(eager=True)
+        finally:
+            static.unpersist()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -126,14 +126,34 @@ def read_csv_by_name(
     )
 
 
+def spread_scan(df: DataFrame, key: str = "review_id") -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A single-file export (one Parquet row group, or a multi-line CSV file,
+    which cannot be split) is read by one task, and every per-row text step
+    after it would run in that task too. Such a scan is hash-partitioned by
+    ``key`` over all cores; later aggregations by the key reuse that
+    partitioning. Exports of many files already scan in parallel and are
+    left untouched, so at scale this adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if key in df.columns:
+        return df.repartition(cores, F.col(f"`{key}`"))
+    return df.repartition(cores)
+
+
 def read_raw_export(
     spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = True
 ) -> DataFrame:
     """Scan the raw review export (CSV or Parquet) under the export's rules."""
     if fmt == "csv":
-        return read_csv_by_name(spark, path, RAW_SCHEMA, multi_line=multi_line)
+        return spread_scan(read_csv_by_name(spark, path, RAW_SCHEMA, multi_line=multi_line))
     if fmt == "parquet":
-        return normalize_typed(spark.read.parquet(path), RAW_SCHEMA)
+        return spread_scan(normalize_typed(spark.read.parquet(path), RAW_SCHEMA))
     raise ValueError(f"unsupported export format: {fmt!r}")
 
 
