@@ -66,10 +66,15 @@ def drop_columns(df: DataFrame, columns: Iterable[str] = METADATA_COLUMNS) -> Da
     """Drop the listed columns, ignoring absent ones; names match case-sensitively.
 
     ``DataFrame.drop`` resolves names case-insensitively (it would also drop
-    ``LAT``), so the kept names are chosen in Python and selected instead.
+    ``LAT``), so the kept columns are chosen in Python and selected by
+    position, which also works when names differ only in case.
     """
     dropped = set(columns)
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in dropped])
+    names = df.columns
+    by_position = df.toDF(*[f"_{i}" for i in range(len(names))])
+    return by_position.select(
+        *[F.col(f"_{i}").alias(name) for i, name in enumerate(names) if name not in dropped]
+    )
 
 
 def combine_reviews(
