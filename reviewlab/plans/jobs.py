@@ -21,7 +21,7 @@ from reviewlab.operators.split import stratified_split as split_rows_by
 from reviewlab.plans import pipeline
 from reviewlab.plans.pipeline import Layout, RawSource
 from reviewlab.sources import feature_store, model_store
-from reviewlab.sources.files import new_run_dir, write_csv
+from reviewlab.sources.files import cut_lineage, new_run_dir, write_csv
 from reviewlab.sources.raw_export import table_path
 from reviewlab.streaming import feed as stream_feed
 from reviewlab.functions import text
@@ -251,7 +251,8 @@ def _fit(spark: SparkSession, data_dir: str, params: tfidf.TfidfParams = tfidf.T
     reviews = pipeline.split_reviews(features_of(spark, data_dir))
     terms = tfidf.term_counts(reviews, carry=("n_train", "n_test"), params=params)
     n_train = int(reviews.agg(F.sum("n_train")).collect()[0][0] or 0)
-    vocabulary = tfidf.require_vocabulary(tfidf.fit_vocabulary(terms, n_train, params))
+    # Bounded by max_features; materialised once because weighting reads it again.
+    vocabulary = tfidf.require_vocabulary(cut_lineage(tfidf.fit_vocabulary(terms, n_train, params)))
     return reviews, terms, vocabulary, n_train
 
 

@@ -216,7 +216,7 @@ def vectorize_stage(
     train_rows, train_fp = fingerprint_value(train_table)
 
     terms = tfidf.term_counts(reviews, carry=("n_train", "n_test"), params=params)
-    vocabulary = tfidf.require_vocabulary(tfidf.fit_vocabulary(terms, n_train, params))
+    vocabulary = tfidf.fit_vocabulary(terms, n_train, params)
     location = model_store.save_model(
         spark, layout.models, version, vocabulary, params, n_train, test_size, seed, train_rows,
         train_fp,

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reviewlab.operators.tfidf import TfidfParams
+from reviewlab.operators.tfidf import EmptyVocabularyError, TfidfParams
 
 METADATA_SCHEMA = T.StructType(
     [
@@ -68,10 +68,17 @@ def save_model(
     train_rows: int,
     train_fingerprint,
 ) -> str:
-    """Write vocabulary and metadata (replacing an earlier save); return the location."""
+    """Write vocabulary and metadata (replacing an earlier save); return the location.
+
+    The vocabulary is computed once, by this write; an empty one raises
+    EmptyVocabularyError before any metadata is written, so no usable model
+    is left behind.
+    """
     location = model_location(model_root, version)
     vocabulary.write.mode("overwrite").parquet(f"{location}/vocabulary")
     size = spark.read.parquet(f"{location}/vocabulary").count()
+    if size == 0:
+        raise EmptyVocabularyError("no term survives min_df; the vocabulary is empty")
     meta = (
         version, float(test_size), int(seed), params.ngram_min, params.ngram_max, params.min_df,
         params.max_features, params.sublinear_tf, int(n_train), int(size), int(train_rows),
