@@ -66,14 +66,17 @@ def class_token_summary(features: DataFrame) -> DataFrame:
 
 
 def duplicate_rows_profile(raw: DataFrame, key: str = "review_id") -> DataFrame:
-    """Repeated rows and repeated keys of a table, in one shuffle.
-
-    Rows are hash-partitioned by ``key`` once; grouping by every column and
-    then by the key both reuse that partitioning. Grouping treats nulls as
-    equal and NaN as equal to NaN, as a row comparison should.
+    """Repeated rows and repeated keys of a table.
+
+    Two aggregations, each with map-side partial aggregation: identical rows
+    collapse in every task before the shuffle by all columns, and the
+    per-key sums collapse again before the shuffle by key, so a key repeated
+    on a large share of the rows never sends those rows to one task.
+    Grouping treats nulls as equal and NaN as equal to NaN, as a row
+    comparison should.
     """
     cols = [F.col(f"`{c}`") for c in raw.columns]
-    by_row = raw.repartition(F.col(f"`{key}`")).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    by_row = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     by_key = by_row.groupBy(f"`{key}`").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
     )

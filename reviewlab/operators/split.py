@@ -15,8 +15,9 @@ the rows for POSITIVE) into one task. Instead:
 2. quotas and each stratum's *cut bucket* (where the running count crosses
    the quota) are computed from that small table inside Spark;
 3. rows in earlier buckets are train and rows in later buckets are test
-   without any ranking; only the rows of each stratum's cut bucket (about
-   1/65536 of the stratum) are ranked with a window.
+   without any ranking; only the distinct rows of each stratum's cut bucket
+   (about 1/65536 of the stratum, copies of a key counted once) are ranked
+   with a window.
 
 The big table is scanned, never shuffled. The result is identical to the
 plain window ranking, and it does not depend on partitioning.
@@ -151,14 +152,27 @@ def stratified_split(
     decided = located.where(F.col("_b") != F.col("_cut")).withColumn(
         "split", F.when(F.col("_b") < F.col("_cut"), F.lit(TRAIN)).otherwise(F.lit(TEST))
     )
+    # In the cut buckets, identical rows (copies of one key) are counted once
+    # with map-side partial aggregation, so a key repeated on a third of all
+    # rows is still one row in the ranking; the copies are generated back.
     in_cut = located.where(F.col("_b") == F.col("_cut"))
-    rank = F.row_number().over(Window.partitionBy("_cs").orderBy("_h", key))
-    ranked = in_cut.withColumn(
-        "split",
-        F.when(F.col("_before") + rank <= F.col("quota"), F.lit(TRAIN)).otherwise(F.lit(TEST)),
+    others = [c for c in df.columns if c not in (key, stratum)]
+    distinct_rows = in_cut.groupBy(*df.columns, "_cs", "_h", "_before", "quota").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
+    order = Window.partitionBy("_cs").orderBy("_h", key, *others).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    upto = F.sum("_copies").over(order)
+    ranked = distinct_rows.withColumn("_prior", F.col("_before") + upto - F.col("_copies"))
+    n_train = F.least(F.col("_copies"), F.greatest(F.lit(0), F.col("quota") - F.col("_prior")))
+    labels = F.concat(
+        F.array_repeat(F.lit(TRAIN), n_train.cast("int")),
+        F.array_repeat(F.lit(TEST), (F.col("_copies") - n_train).cast("int")),
+    )
+    expanded = ranked.select(*df.columns, F.explode(labels).alias("split"))
     out_cols = [*df.columns, "split"]
-    return decided.select(*out_cols).unionByName(ranked.select(*out_cols))
+    return decided.select(*out_cols).unionByName(expanded.select(*out_cols))
 
 
 def split_by_window(

@@ -126,24 +126,26 @@ def read_csv_by_name(
     )
 
 
-def spread_scan(df: DataFrame, key: str = "review_id") -> DataFrame:
+def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A single-file export (one Parquet row group, or a multi-line CSV file,
     which cannot be split) is read by one task, and every per-row text step
-    after it would run in that task too. Such a scan is hash-partitioned by
-    ``key`` over all cores; later aggregations by the key reuse that
-    partitioning. Exports of many files already scan in parallel and are
-    left untouched, so at scale this adds no shuffle.
+    after it would run in that task too. Such a scan is spread over all
+    cores by the hash of each row's position in the scan: evenly, even when
+    one key repeats on many rows (hashing by the key would send all of its
+    rows to one task), and without the local sort that a round-robin
+    repartition performs to stay deterministic. Positions are recomputed
+    identically when a task is retried, as the file is read in the same
+    order. Exports of many files already scan in parallel and are left
+    untouched, so at scale this adds no shuffle.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    if key in df.columns:
-        return df.repartition(cores, F.col(f"`{key}`"))
-    return df.repartition(cores)
+    return df.repartition(cores, F.monotonically_increasing_id())
 
 
 def read_raw_export(

@@ -153,3 +153,14 @@ def test_test_text_never_changes_the_model(spark):
         return tfidf.fit_vocabulary(terms, n).collect()
 
     assert_same_rows(fit(edited), fit(reviews), "vocabulary")
+
+
+def test_split_of_a_hot_key_keeps_quotas_and_rows(spark):
+    # Made-up strata where one key is repeated on most rows of its stratum,
+    # so the quota cut falls inside that key's copies.
+    rows = [(7, "A")] * 30 + [(100 + i, "A") for i in range(10)] + [(200 + i, "B") for i in range(20)]
+    df = spark.createDataFrame(rows, "review_id long, sentiment string")
+    out = stratified_split(df)
+    assert_same_rows(out.collect(), split_by_window(df).collect(), "hot key")
+    assert _train_counts(out) == quota_table(60, {"A": 40, "B": 20}, 0.2)
+    assert out.count() == 60
