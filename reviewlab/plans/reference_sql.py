@@ -21,6 +21,12 @@ _MARKERS = (
 _WS = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
 
 
+def _isnan(expr: str) -> str:
+    # Compared as text: DuckDB folds isnan() to false when a Parquet column's
+    # statistics (which leave NaN out) are present.
+    return f"(({expr})::VARCHAR IN ('nan', '-nan'))"
+
+
 def _text(col: str) -> str:
     return f"CASE WHEN {col} IN ({_MARKERS}) THEN NULL ELSE {col} END"
 
@@ -31,7 +37,7 @@ def _strip(expr: str) -> str:
 
 def _label(score: str) -> str:
     return (
-        f"CASE WHEN {score} IS NULL OR isnan({score}) OR {score} = 'inf'::DOUBLE THEN NULL "
+        f"CASE WHEN {score} IS NULL OR {_isnan(score)} OR {score} = 'inf'::DOUBLE THEN NULL "
         f"WHEN {score} < 6.0 THEN 'NEGATIVE' WHEN {score} < 8.0 THEN 'NEUTRAL' "
         f"ELSE 'POSITIVE' END"
     )
@@ -64,7 +70,7 @@ def _features_cte(source: str, keep: str = "", prefix: str = "") -> str:
         {_text('Positive_Review')} AS Positive_Review,
         Review_Total_Negative_Word_Counts,
         Review_Total_Positive_Word_Counts,
-        CASE WHEN isnan(Reviewer_Score) THEN NULL ELSE Reviewer_Score END AS Reviewer_Score
+        CASE WHEN {_isnan('Reviewer_Score')} THEN NULL ELSE Reviewer_Score END AS Reviewer_Score
     FROM {source}
 ),
 {prefix}combined AS (
@@ -248,18 +254,18 @@ SELECT 'placeholder', 'Negative_Review', 'warning',
 FROM {source}
 UNION ALL
 SELECT 'score_missing', 'Reviewer_Score', 'error',
-    count_if(Reviewer_Score IS NULL OR isnan(Reviewer_Score))::BIGINT,
-    count_if(Reviewer_Score IS NULL OR isnan(Reviewer_Score)) = 0
+    count_if(Reviewer_Score IS NULL OR {_isnan('Reviewer_Score')})::BIGINT,
+    count_if(Reviewer_Score IS NULL OR {_isnan('Reviewer_Score')}) = 0
 FROM {source}
 UNION ALL
 SELECT 'score_below_floor', 'Reviewer_Score', 'error',
-    count_if(NOT isnan(Reviewer_Score) AND Reviewer_Score < 2.5)::BIGINT,
-    count_if(NOT isnan(Reviewer_Score) AND Reviewer_Score < 2.5) = 0
+    count_if(NOT {_isnan('Reviewer_Score')} AND Reviewer_Score < 2.5)::BIGINT,
+    count_if(NOT {_isnan('Reviewer_Score')} AND Reviewer_Score < 2.5) = 0
 FROM {source}
 UNION ALL
 SELECT 'score_above_ceiling', 'Reviewer_Score', 'error',
-    count_if(NOT isnan(Reviewer_Score) AND Reviewer_Score > 10.0)::BIGINT,
-    count_if(NOT isnan(Reviewer_Score) AND Reviewer_Score > 10.0) = 0
+    count_if(NOT {_isnan('Reviewer_Score')} AND Reviewer_Score > 10.0)::BIGINT,
+    count_if(NOT {_isnan('Reviewer_Score')} AND Reviewer_Score > 10.0) = 0
 FROM {source}
 UNION ALL
 SELECT 'empty_full_review', 'full_review', 'warning', count_if({blank} = '')::BIGINT, true

@@ -56,3 +56,11 @@ def test_job_matches_statement_on_odd_rows(spark, name):
     folder = data_dir("odd")
     result = getattr(jobs, name)(spark, folder)
     assert_same_rows(result.collect(), duck_rows(folder, STATEMENTS[name]), name)
+
+
+# The sf0.01 feed holds a NaN score, which the smaller tables lack.
+@pytest.mark.parametrize("name", ["stream_class_counts_hourly", "stream_incoming_features", "check_score_range"])
+def test_job_matches_statement_with_nan_scores(spark, name):
+    folder = data_dir("sf0.01")
+    result = getattr(jobs, name)(spark, folder)
+    assert_same_rows(result.collect(), duck_rows(folder, STATEMENTS[name]), name)
