@@ -227,14 +227,14 @@ def empty_vector_columns() -> list[Column]:
 
 def long_weights(vectors: DataFrame, key: str = "review_id", copies: str | None = None) -> DataFrame:
     """(key, term_index, weight) rows from vectors, repeated ``copies`` times."""
-    entries = vectors.select(
-        key,
-        *([copies] if copies else []),
-        F.explode(F.arrays_zip("term_index", "weight")).alias("_e"),
+    carried = [copies] if copies else []
+    entries = vectors.select(key, *carried, F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
+    out = entries.select(
+        key, F.col("_e.term_index").alias("term_index"), F.col("_e.weight").alias("weight"), *carried
     )
-    out = entries.select(key, F.col("_e.term_index").alias("term_index"), F.col("_e.weight").alias("weight"), *([copies] if copies else []))
     if copies:
-        out = out.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int")))).drop("_rep", copies)
+        repeat = F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int")))
+        out = out.withColumn("_rep", repeat).drop("_rep", copies)
     return out
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlab.functions import text
 from reviewlab.operators import features as feat
 from reviewlab.operators import profiles, sketches, tfidf, validation
 from reviewlab.operators.classifier import predict_sentiment
@@ -24,7 +25,6 @@ from reviewlab.sources import feature_store, model_store
 from reviewlab.sources.files import cut_lineage, new_run_dir, write_csv
 from reviewlab.sources.raw_export import table_path
 from reviewlab.streaming import feed as stream_feed
-from reviewlab.functions import text
 
 RAW_TABLE = "hotel_reviews"
 FEED_TABLE = "review_feed"
@@ -384,7 +384,6 @@ def repro_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(statuses, "stage string, ord int, status string")
 
 
-
 # ---------------------------------------------------------------- review feed
 
 
@@ -438,7 +437,9 @@ def score_incoming_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     layout, _ = _vectorized(spark, data_dir, "score_feed")
     saved = model_store.load_model(spark, layout.models, "v1")
     table, ckpt = _stream_paths(layout, "scored_deliveries")
-    return stream_feed.score_incoming(spark, _feed(spark, data_dir), saved.vocabulary, saved.params, table, ckpt)
+    return stream_feed.score_incoming(
+        spark, _feed(spark, data_dir), saved.vocabulary, saved.params, table, ckpt
+    )
 
 
 def feed_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +467,7 @@ def first_delivery_rows(feed: DataFrame) -> DataFrame:
 
     One aggregation with map-side partial minima of a struct; no window sort.
     """
-    ordered = F.struct("received_at", "delivery_id", *[c for c in feed.columns if c not in ("received_at", "delivery_id", "review_id")])
+    payload = [c for c in feed.columns if c not in ("received_at", "delivery_id", "review_id")]
+    ordered = F.struct("received_at", "delivery_id", *payload)
     firsts = feed.groupBy("review_id").agg(F.min(ordered).alias("_f"))
     return firsts.select("review_id", "_f.*").select(*feed.columns)
