@@ -33,7 +33,11 @@ def _stage(spark, src: str, dst: str, part: int) -> None:
     os.makedirs(local_path(dst), exist_ok=True)
     for name in sorted(os.listdir(source)):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(source, name), os.path.join(local_path(dst), f"p{part:02d}-{name}"))
+            target = os.path.join(local_path(dst), f"p{part:02d}-{name}")
+            shutil.copy(os.path.join(source, name), target)
+            # The stream picks up files in modification-time order: make it the arrival order.
+            stamp = 1_700_000_000 + part * 60
+            os.utime(target, (stamp, stamp))
 
 
 def test_first_deliveries_survive_a_restart(spark):
@@ -66,3 +70,20 @@ def test_incoming_features_equal_batch_features(spark):
     assert result.count() == table.count()
     assert result.columns[:3] == ["delivery_id", "review_id", "received_at"]
     assert result.columns[3:] == list(feat.FEATURE_COLUMNS[1:])
+
+
+def test_retry_flags_across_batches_match_a_whole_feed_ranking(spark):
+    table, parts = _deliveries_in_parts(spark, 5)
+    run = new_run_dir(spark, "test_flags")
+    inbox, sink, ckpt = f"{run}/inbox", f"{run}/sink", f"{run}/ckpt"
+    for part in (1, 2, 3):
+        _stage(spark, parts, inbox, part)
+    stream_feed.flagged_feed(spark, stream_feed.read_feed(spark, inbox, max_files_per_trigger=1), sink, ckpt)
+    for part in (4, 5):
+        _stage(spark, parts, inbox, part)
+    flagged = stream_feed.flagged_feed(
+        spark, stream_feed.read_feed(spark, inbox, max_files_per_trigger=1), sink, ckpt
+    )
+    order = Window.partitionBy("review_id").orderBy("received_at", "delivery_id")
+    expected = table.select("delivery_id", (F.row_number().over(order) > 1).alias("is_retry"))
+    assert_same_rows(flagged.select("delivery_id", "is_retry").collect(), expected.collect(), "flags")
