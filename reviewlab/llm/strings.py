@@ -87,6 +87,13 @@ def string_names(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(names + (ends - starts).astype(np.uint64))
 
 
+def word_names(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Names of all words, and the index of each text's first word."""
+    raw, bounds = text_bytes(column)
+    first, end = word_spans(raw, bounds)
+    return string_names(raw, first, end), np.searchsorted(first, bounds)
+
+
 def byte_names(raw: np.ndarray) -> np.ndarray:
     return _BYTE_NAMES[raw]
 
