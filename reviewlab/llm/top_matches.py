@@ -56,7 +56,7 @@ def _best(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatc
     for batch in batches:
         for dims, query_ids, queries, ids, vectors in zip(*(batch.column(c).to_pylist() for c in ("dims", "query_ids", "queries", "ids", "vectors"))):
             query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
-            a, b = (np.frombuffer(x, np.int64).reshape(-1, dims) for x in (queries, vectors))
+            a, b = np.frombuffer(queries, np.int64).reshape(len(query_ids), dims), np.frombuffer(vectors, np.int64).reshape(len(ids), dims)
             for start in range(0, len(a), 512):
                 own = a[start : start + 512]
                 exact = dims * float(np.abs(own).max(initial=0)) * float(np.abs(b).max(initial=0)) < 2**53
