@@ -1,7 +1,8 @@
 """Order-insensitive content fingerprint of a table.
 
 Each row is encoded unambiguously as JSON of a struct of all its columns
-(field names delimit values; a null field is omitted, so null and '' differ),
+(field names delimit values; a null field is omitted, so null and '' differ;
+timestamps are written to the microsecond in UTC, whatever the session's zone),
 hashed with MD5, and the first 15 hex digits (60 bits) are read as an integer.
 The fingerprint is the sum of these integers as decimal(38,0): it ignores row
 order and partitioning, and unlike XOR it changes when a row is repeated.
@@ -14,9 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
+
+
 def row_hash(df: DataFrame) -> F.Column:
     """60-bit integer hash of every column of the row."""
-    encoded = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    encoded = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), _JSON_OPTIONS)
     return F.conv(F.substring(F.md5(encoded), 1, 15), 16, 10).cast("decimal(38,0)")
 
 

@@ -37,8 +37,10 @@ TRAIN, TEST = "train", "test"
 # Hex digits of the row hash used as a bucket: 16**4 = 65,536 buckets.
 BUCKET_HEX_DIGITS = 4
 
-# Strata beyond this count are joined with a shuffle instead of broadcast.
-BROADCAST_STRATA_LIMIT = 100_000
+# The cut table is broadcast up to this many strata; beyond, rows are joined on
+# the stratum and one of so many parts of it, so no stratum lands in one task.
+BROADCAST_STRATA = 100_000
+STRATUM_PARTS = 64
 
 
 class SplitError(ValueError):
@@ -63,9 +65,10 @@ def split_quotas(counts: DataFrame, stratum: str, test_size: float) -> DataFrame
     # ceil(t * n) in double precision, as the quota rule is defined.
     n_test = F.ceil(F.lit(float(test_size)) * F.col("_n")).cast("long")
     with_n = with_n.withColumn("_n_test", n_test).withColumn("_n_train", F.col("_n") - F.col("_n_test"))
-    product = F.col("c") * F.col("_n_train")
-    with_floor = with_n.withColumn("_floor", F.floor(product / F.col("_n")).cast("long")).withColumn(
-        "_rem", F.pmod(product, F.col("_n"))
+    # As decimals, since the product of two row counts outgrows a long.
+    product = F.col("c").cast("decimal(19,0)") * F.col("_n_train").cast("decimal(19,0)")
+    with_floor = with_n.withColumn("_product", product).withColumns(
+        {"_floor": F.expr("_product div _n"), "_rem": F.expr("_product % _n")}
     )
     leftover = F.col("_n_train") - F.sum("_floor").over(everything)
     order = Window.orderBy(F.col("_rem").desc(), F.col(stratum).asc_nulls_first())
@@ -145,10 +148,12 @@ def stratified_split(
         "quota",
     )
     cuts = cut_lineage(cuts)
-    if n_strata <= BROADCAST_STRATA_LIMIT:
-        cuts = F.broadcast(cuts)
-
-    located = keyed.join(cuts, keyed[stratum].eqNullSafe(cuts["_cs"]), "left")
+    same = F.col(stratum).eqNullSafe(F.col("_cs"))
+    if n_strata <= BROADCAST_STRATA:
+        located = keyed.join(F.broadcast(cuts), same, "left")
+    else:
+        parts = cuts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(STRATUM_PARTS - 1))))
+        located = keyed.join(parts, same & (F.col("_b") % STRATUM_PARTS == F.col("_part")), "left")
     decided = located.where(F.col("_b") != F.col("_cut")).withColumn(
         "split", F.when(F.col("_b") < F.col("_cut"), F.lit(TRAIN)).otherwise(F.lit(TEST))
     )

@@ -388,8 +388,8 @@ def repro_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery feed of ``data_dir`` as a stream (its folder, this table's file)."""
-    return stream_feed.read_feed(spark, data_dir, file_glob=f"{FEED_TABLE}.parquet")
+    """The delivery feed of ``data_dir`` as a stream."""
+    return stream_feed.read_feed(spark, table_path(data_dir, FEED_TABLE))
 
 
 def _stream_paths(layout: Layout, name: str) -> tuple[str, str]:
@@ -411,19 +411,17 @@ def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_class_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First deliveries per submission hour and sentiment class."""
     layout = layout_for(spark, "stream_hourly")
-    firsts, ckpt = _stream_paths(layout, "first_deliveries")
-    stream_feed.first_deliveries(spark, _feed(spark, data_dir), firsts, ckpt)
-    table, ckpt2 = _stream_paths(layout, "hourly_class_counts")
-    return stream_feed.hourly_class_counts(spark, firsts, table, ckpt2)
+    firsts = stream_feed.first_deliveries(spark, _feed(spark, data_dir), *_stream_paths(layout, "first_deliveries"))
+    return stream_feed.hourly_class_counts(firsts)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retries, late, clock-ahead and untimed deliveries per arrival day."""
     layout = layout_for(spark, "stream_late")
-    flagged, ckpt = _stream_paths(layout, "flagged_deliveries")
-    stream_feed.flagged_feed(spark, _feed(spark, data_dir), flagged, ckpt)
-    table, ckpt2 = _stream_paths(layout, "late_rows")
-    return stream_feed.late_rows_report(spark, flagged, table, ckpt2)
+    firsts = stream_feed.first_deliveries(spark, _feed(spark, data_dir), *_stream_paths(layout, "first_deliveries"))
+    return stream_feed.late_rows_report(spark, _feed(spark, data_dir), firsts, *_stream_paths(layout, "late_rows"))
 
 
 def stream_validation_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,18 +454,7 @@ def append_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = layout_for(spark, "append_feed")
     pipeline.store_stage(spark, raw_source(data_dir), layout)
     feed = spark.read.parquet(table_path(data_dir, FEED_TABLE))
-    firsts = first_delivery_rows(feed)
+    firsts = stream_feed.first_delivery_rows(feed)
     incoming = stream_feed.featurize_deliveries(firsts).select(*feat.FEATURE_COLUMNS)
     feature_store.save_features(incoming, layout.store, mode="append")
     return feature_store.load_features(spark, layout.store)
-
-
-def first_delivery_rows(feed: DataFrame) -> DataFrame:
-    """Batch form of first-delivery selection: min (received_at, delivery_id) per review.
-
-    One aggregation with map-side partial minima of a struct; no window sort.
-    """
-    payload = [c for c in feed.columns if c not in ("received_at", "delivery_id", "review_id")]
-    ordered = F.struct("received_at", "delivery_id", *payload)
-    firsts = feed.groupBy("review_id").agg(F.min(ordered).alias("_f"))
-    return firsts.select("review_id", "_f.*").select(*feed.columns)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -248,15 +249,24 @@ def _manifest_path(layout: Layout, stage: str) -> str:
     return f"{layout.state}/{stage}.json"
 
 
-def _current(spark: SparkSession, layout: Layout, stage: str, inputs: dict, outputs: list[str]) -> bool:
-    """True when the stage's outputs are complete and were made from ``inputs``."""
-    recorded = read_text_file(spark, _manifest_path(layout, stage))
-    if recorded is None or not all(is_complete(spark, p) for p in outputs):
-        return False
-    return json.loads(recorded).get("inputs") == inputs
+def _current(
+    spark: SparkSession, layout: Layout, stage: str, inputs: dict, outputs: list[str], measure: Callable[[], dict]
+) -> bool:
+    """True when the stage's outputs are complete, were made from ``inputs`` and haven't changed since.
+
+    Otherwise the stage is marked as begun, so that a run stopped before it records its
+    outputs never lets a later run take them for those of an earlier manifest.
+    """
+    recorded = json.loads(read_text_file(spark, _manifest_path(layout, stage)) or "{}")
+    if recorded.get("inputs") == inputs and all(is_complete(spark, p) for p in outputs):
+        if recorded.get("outputs") == measure():
+            return True
+    write_text_file(spark, _manifest_path(layout, stage), json.dumps({"begun": inputs}, sort_keys=True))
+    return False
 
 
 def _record(spark: SparkSession, layout: Layout, stage: str, inputs: dict, outputs: dict) -> None:
+    """Write the fingerprints of a finished stage's inputs and outputs."""
     write_text_file(
         spark, _manifest_path(layout, stage), json.dumps({"inputs": inputs, "outputs": outputs}, sort_keys=True)
     )
@@ -287,14 +297,24 @@ def run_all_stages(
     """
     statuses: dict[str, str] = {}
 
+    def interim() -> dict:
+        return {"interim": _fp(read_interim(spark, layout.interim))}
+
+    def table() -> dict:
+        return {"table": _fp(feature_store.load_features(spark, layout.store))}
+
+    def vectorized() -> dict:
+        model = model_store.load_model(spark, layout.models, "v1")
+        return {"train": _fp(spark.read.parquet(f"{layout.processed}/train_v1")), "vocabulary": _fp(model.vocabulary)}
+
     raw_fp = _fp(raw.read(spark))
     build_inputs = {"raw": raw_fp, "format": raw.fmt}
     try:
-        if _current(spark, layout, "build_features", build_inputs, [layout.interim]):
+        if _current(spark, layout, "build_features", build_inputs, [layout.interim], interim):
             statuses["build_features"] = "skipped"
         else:
             build_features_stage(spark, raw, layout)
-            _record(spark, layout, "build_features", build_inputs, {"interim": _fp(read_interim(spark, layout.interim))})
+            _record(spark, layout, "build_features", build_inputs, interim())
             statuses["build_features"] = "ran"
     except Exception:
         log.exception("build_features failed")
@@ -309,14 +329,14 @@ def run_all_stages(
             statuses["validate"] = "failed"
 
     if statuses.get("validate") == "ran":
-        store_inputs = {"interim": _fp(read_interim(spark, layout.interim)), "table": feature_store.DEFAULT_TABLE}
+        store_inputs = {**interim(), "table": feature_store.DEFAULT_TABLE}
         table_path = feature_store.table_location(layout.store, feature_store.DEFAULT_TABLE)
         try:
-            if _current(spark, layout, "feature_store", store_inputs, [table_path]):
+            if _current(spark, layout, "feature_store", store_inputs, [table_path], table):
                 statuses["feature_store"] = "skipped"
             else:
                 store_stage(spark, raw, layout)
-                _record(spark, layout, "feature_store", store_inputs, {})
+                _record(spark, layout, "feature_store", store_inputs, table())
                 statuses["feature_store"] = "ran"
         except Exception:
             log.exception("feature_store failed")
@@ -332,11 +352,11 @@ def run_all_stages(
         }
         outputs = [f"{layout.processed}/train_v1", f"{model_store.model_location(layout.models, 'v1')}/metadata"]
         try:
-            if _current(spark, layout, "vectorize", vec_inputs, outputs):
+            if _current(spark, layout, "vectorize", vec_inputs, outputs, vectorized):
                 statuses["vectorize"] = "skipped"
             else:
                 vectorize_stage(spark, stored, layout, params, test_size, seed)
-                _record(spark, layout, "vectorize", vec_inputs, {})
+                _record(spark, layout, "vectorize", vec_inputs, vectorized())
                 statuses["vectorize"] = "ran"
         except Exception:
             log.exception("vectorize failed")

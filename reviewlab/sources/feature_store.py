@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.sources.files import is_complete, path_exists
+from reviewlab.sources.files import has_files, path_exists
 
 DEFAULT_TABLE = "hotel_review_features"
 
@@ -46,7 +46,7 @@ def save_features(
     exists = path_exists(spark, location)
     if mode == "fail" and exists:
         raise TableExistsError(f"table {table!r} already exists")
-    if mode == "append" and exists and is_complete(spark, location):
+    if mode == "append" and exists and has_files(spark, location):
         current = spark.read.parquet(location).schema
         if _schema_signature(current) != _schema_signature(df.schema):
             raise SchemaMismatchError(

@@ -6,7 +6,6 @@ stores); existence checks go through the session's Hadoop configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,6 +45,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when a table's folder holds data files, whether or not a marker says it is complete."""
+    fs, p = _fs_path(spark, path)
+    return any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder: the session's checkpoint directory.
 
@@ -107,12 +112,6 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote schemes)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise an intermediate table in the shared checkpoint folder.
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import data_dir
 from reviewlab.operators import features as feat
-from reviewlab.plans.jobs import first_delivery_rows
+from reviewlab.plans import jobs
 from reviewlab.sources.files import local_path, new_run_dir
 from reviewlab.streaming import feed as stream_feed
+from reviewlab.streaming.feed import first_delivery_rows
 
 
 def _deliveries_in_parts(spark, parts: int):
@@ -27,7 +29,7 @@ def _deliveries_in_parts(spark, parts: int):
     return table, folder
 
 
-def _stage(spark, src: str, dst: str, part: int) -> None:
+def _stage(spark, src: str, dst: str, part: int, step: int | None = None) -> None:
     """Deliver one part: copy its file into the feed folder the stream reads."""
     source = local_path(f"{src}/part={part:02d}")
     os.makedirs(local_path(dst), exist_ok=True)
@@ -36,7 +38,7 @@ def _stage(spark, src: str, dst: str, part: int) -> None:
             target = os.path.join(local_path(dst), f"p{part:02d}-{name}")
             shutil.copy(os.path.join(source, name), target)
             # The stream picks up files in modification-time order: make it the arrival order.
-            stamp = 1_700_000_000 + part * 60
+            stamp = 1_700_000_000 + (part if step is None else step) * 60
             os.utime(target, (stamp, stamp))
 
 
@@ -72,18 +74,44 @@ def test_incoming_features_equal_batch_features(spark):
     assert result.columns[3:] == list(feat.FEATURE_COLUMNS[1:])
 
 
-def test_retry_flags_across_batches_match_a_whole_feed_ranking(spark):
+@pytest.mark.parametrize("order", [(1, 2, 3, 4, 5), (5, 2, 4, 1, 3)])
+def test_reports_do_not_depend_on_batches_or_file_order(spark, order):
     table, parts = _deliveries_in_parts(spark, 5)
-    run = new_run_dir(spark, "test_flags")
-    inbox, sink, ckpt = f"{run}/inbox", f"{run}/sink", f"{run}/ckpt"
-    for part in (1, 2, 3):
-        _stage(spark, parts, inbox, part)
-    stream_feed.flagged_feed(spark, stream_feed.read_feed(spark, inbox, max_files_per_trigger=1), sink, ckpt)
-    for part in (4, 5):
-        _stage(spark, parts, inbox, part)
-    flagged = stream_feed.flagged_feed(
-        spark, stream_feed.read_feed(spark, inbox, max_files_per_trigger=1), sink, ckpt
+    # Made up for this test: a retry five days after the first delivery.
+    late = table.orderBy("received_at", "delivery_id").limit(1).withColumns(
+        {"delivery_id": F.lit(10**12), "received_at": F.col("received_at") + F.expr("INTERVAL 5 DAYS")}
     )
-    order = Window.partitionBy("review_id").orderBy("received_at", "delivery_id")
-    expected = table.select("delivery_id", (F.row_number().over(order) > 1).alias("is_retry"))
-    assert_same_rows(flagged.select("delivery_id", "is_retry").collect(), expected.collect(), "flags")
+    late.select(*stream_feed.FEED_COLUMNS).write.parquet(f"{parts}/part=06")
+    table = table.unionByName(late)
+    run = new_run_dir(spark, "test_late")
+    inbox = f"{run}/inbox"
+    for step, part in enumerate((*order, 6)):
+        _stage(spark, parts, inbox, part, step)
+        feed = stream_feed.read_feed(spark, inbox, max_files_per_trigger=1)
+        firsts = stream_feed.first_deliveries(spark, feed, f"{run}/firsts", f"{run}/c1")
+        report = stream_feed.late_rows_report(spark, feed, firsts, f"{run}/late", f"{run}/c2")
+    assert_same_rows(firsts.collect(), first_delivery_rows(table).collect(), "first deliveries")
+    place = F.row_number().over(Window.partitionBy("review_id").orderBy("received_at", "delivery_id"))
+    ranked = table.withColumn("retry", place > 1).groupBy(F.to_date("received_at").alias("day"))
+    expected = ranked.agg(F.count("*").alias("n"), F.count_if("retry").alias("retries"))
+    assert_same_rows(report.select("day", "n_deliveries", "n_retries").collect(), expected.collect(), "retries")
+
+
+def _feed_in(spark, name: str, rows) -> str:
+    folder = new_run_dir(spark, name)
+    rows.write.parquet(f"{folder}/review_feed.parquet")
+    return folder
+
+
+def test_feed_may_be_a_file_a_folder_or_empty_but_not_missing(spark):
+    whole = data_dir("odd")
+    table = spark.read.parquet(f"{whole}/review_feed.parquet")
+    parts = _feed_in(spark, "test_feed_folder", table.repartition(3))
+    empty = _feed_in(spark, "test_feed_empty", table.limit(0))
+    for job in (jobs.stream_dedup_feed, jobs.stream_class_counts_hourly, jobs.stream_late_rows, jobs.stream_incoming_features):
+        expected = job(spark, whole).collect()
+        assert expected
+        assert_same_rows(job(spark, parts).collect(), expected, job.__name__)
+        assert job(spark, empty).collect() == []
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_dedup_feed(spark, new_run_dir(spark, "test_feed_missing"))
