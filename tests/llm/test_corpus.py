@@ -11,10 +11,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import tiktoken
+from made_documents import docs, no_docs, texts
 from pyspark.sql import functions as F
 
 from reviewlab.llm import byte_bpe, license_notices, mixture, quality, shards, top_matches, toxicity
 
+__all__ = ["docs", "no_docs", "texts"]  # fixtures
+
 
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

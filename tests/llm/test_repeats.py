@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from made_documents import docs, no_docs, texts
 from pyspark.sql import functions as F
 
 from reviewlab.llm.components import connected_components
@@ -12,6 +13,8 @@ from reviewlab.llm.near_copies import near_copy_links, one_of_each
 from reviewlab.llm.recompression import remove_repeated_passages
 from reviewlab.llm.suffix_buckets import remove_repeated_bytes
 
+__all__ = ["docs", "no_docs", "texts"]  # fixtures
+
 LAST = 2**63 - 1
 
 
