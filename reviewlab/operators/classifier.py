@@ -4,8 +4,7 @@ Multinomial naive Bayes over TF-IDF weights, written as joins and
 aggregations so that fitting and scoring run on any number of executors:
 
 * fit: per (label, term) sums of train weights -- at most
-  labels x vocabulary rows, which is the size bound that lets the table be
-  broadcast to the scoring side;
+  labels x vocabulary rows, broadcast to the scoring side up to a checked size;
 * score: for a row with weights w_t,
   score(c) = log prior(c) + sum_t w_t * log theta(c, t),
   theta(c, t) = (s(c, t) + alpha) / (S(c) + alpha * V).
@@ -21,25 +20,27 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.functions import labels
+from reviewlab.operators.copies import copies
+from reviewlab.operators.tfidf import BROADCAST_TERMS
 from reviewlab.sources.files import cut_lineage
 
 ALPHA = 1.0
 
 
-def fit_naive_bayes(train_rows: DataFrame, alpha: float = ALPHA, uniform_prior: bool = True):
-    """(per label-term log-ratio table, per-label constants) from labelled train rows.
+def fit_naive_bayes(vectors: DataFrame, alpha: float = ALPHA, uniform_prior: bool = True):
+    """(per label-term log-ratio table, per-label constants) from the train copies of labelled reviews.
 
-    ``train_rows`` has sentiment, term_index and weight arrays, one row per
-    train row (copies included). Test rows must not be passed in.
+    ``vectors`` has sentiment, n_train, term_index and weight, one row per review; reviews
+    without train copies or label have no part.
     """
-    labelled = train_rows.where(F.col("sentiment").isin(*labels.SENTIMENT_LABELS))
-    entries = labelled.select("sentiment", F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
+    labelled = vectors.where(F.col("sentiment").isin(*labels.SENTIMENT_LABELS) & (F.col("n_train") > 0))
+    entries = labelled.select("sentiment", "n_train", F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
     sums = entries.groupBy("sentiment", F.col("_e.term_index").alias("term_index")).agg(
-        F.sum("_e.weight").alias("s")
+        F.sum(F.col("_e.weight") * F.col("n_train")).alias("s")
     )
     sums = cut_lineage(sums)
     stats = sums.groupBy("sentiment").agg(F.sum("s").alias("S")).collect()
@@ -47,7 +48,7 @@ def fit_naive_bayes(train_rows: DataFrame, alpha: float = ALPHA, uniform_prior:
     v = (vocab + 1) if vocab is not None else 1
     class_rows = {
         r["sentiment"]: r["n"]
-        for r in labelled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in labelled.groupBy("sentiment").agg(F.sum("n_train").alias("n")).collect()
     }
     total_rows = sum(class_rows.values())
     constants = {}
@@ -64,7 +65,7 @@ def fit_naive_bayes(train_rows: DataFrame, alpha: float = ALPHA, uniform_prior:
     ratios = sums.select(
         "sentiment", "term_index", (F.log(F.col("s") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("r")
     )
-    return ratios, constants, alpha
+    return (F.broadcast(ratios) if v <= BROADCAST_TERMS else ratios), constants, alpha
 
 
 def predict(rows: DataFrame, model) -> DataFrame:
@@ -72,7 +73,7 @@ def predict(rows: DataFrame, model) -> DataFrame:
     ratios, constants, alpha = model
     keyed = rows.withColumn("_w", F.aggregate("weight", F.lit(0.0), lambda a, x: a + x))
     entries = keyed.select("review_id", F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
-    contrib = entries.join(F.broadcast(ratios), F.col("_e.term_index") == ratios["term_index"]).select(
+    contrib = entries.join(ratios, F.col("_e.term_index") == ratios["term_index"]).select(
         "review_id", "sentiment", (F.col("_e.weight") * F.col("r")).alias("_x")
     )
     per_row = contrib.groupBy("review_id").agg(
@@ -89,19 +90,39 @@ def predict(rows: DataFrame, model) -> DataFrame:
     return scored.withColumn("predicted", best).drop("_w", *[f"_m_{lab}" for lab in labels.SENTIMENT_LABELS])
 
 
-def predict_sentiment(vectorized: DataFrame, uniform_prior: bool = True) -> DataFrame:
-    """Fit on train rows with a label, predict every test row (copies kept)."""
-    model = fit_naive_bayes(vectorized.where(F.col("split") == "train"), uniform_prior=uniform_prior)
-    test = vectorized.where(F.col("split") == "test").groupBy("review_id").agg(
-        F.first("sentiment").alias("sentiment"),
-        F.first("term_index").alias("term_index"),
-        F.first("weight").alias("weight"),
-        F.count(F.lit(1)).alias("_copies"),
-    )
-    predicted = predict(test, model)
-    return predicted.select(
-        "review_id",
-        "sentiment",
-        "predicted",
-        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_c"),
-    ).drop("_c")
+def predict_sentiment(vectors: DataFrame, uniform_prior: bool = True) -> DataFrame:
+    """Fit on the train copies of labelled reviews; predict every test copy."""
+    model = fit_naive_bayes(vectors, uniform_prior=uniform_prior)
+    predicted = predict(vectors.where(F.col("n_test") > 0), model).select("review_id", "sentiment", "predicted", "n_test")
+    return copies(predicted, F.col("n_test"), "review_id").drop("n_test")
+
+
+def evaluation(predictions: DataFrame) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of each class, over rows with a true label.
+
+    A class without rows has zero counts; a measure whose divisor is zero is null.
+    """
+    names = labels.SENTIMENT_LABELS
+    pairs = predictions.where(F.col("sentiment").isNotNull()).groupBy("sentiment", "predicted").count()
+    count = {(a, p): F.coalesce(F.sum(F.when((F.col("sentiment") == a) & (F.col("predicted") == p), F.col("count"))), F.lit(0)) for a in names for p in names}
+    rows = [
+        F.struct(
+            F.lit(name).alias("sentiment"),
+            sum(count[name, p] for p in names).alias("n_actual"),
+            *[count[name, p].alias(f"predicted_{p.lower()}") for p in names],
+            sum(count[a, name] for a in names).alias("n_predicted"),
+            count[name, name].alias("hits"),
+        )
+        for name in names
+    ]
+    table = pairs.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    def share(hits: Column, of: Column) -> Column:
+        return hits / F.nullif(of, F.lit(0))
+
+    return table.select(
+        "*",
+        share(F.col("hits"), F.col("n_predicted")).alias("precision"),
+        share(F.col("hits"), F.col("n_actual")).alias("recall"),
+        share(2 * F.col("hits"), F.col("n_actual") + F.col("n_predicted")).alias("f1"),
+    ).drop("hits")

@@ -142,3 +142,19 @@ def repair_interim(features: DataFrame) -> DataFrame:
     repaired = repaired.withColumn("clean_review", clean)
     tokens = F.coalesce(F.col("tokens"), text.clean_tokens_json("clean_review"))
     return repaired.withColumn("tokens", tokens).select(*features.columns)
+
+
+def with_corrected_scores(features: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Features with each review's last corrected score, and the label that follows from it.
+
+    The last correction has the latest ``corrected_at``, then the highest ``correction_id``.
+    A null or NaN score in it withdraws the score and the label. Reviews without a
+    correction stay as they are; corrections of other reviews add nothing.
+    """
+    entry = F.struct("corrected_at", "correction_id", labels.nan_to_null("Reviewer_Score").alias("score"))
+    last = corrections.groupBy(F.col("review_id").alias("_of")).agg(F.max(entry).alias("_last"))
+    joined = features.join(last, F.col("review_id") == F.col("_of"), "left")
+    score = F.when(F.col("_of").isNull(), F.col("Reviewer_Score")).otherwise(F.col("_last.score"))
+    label = F.when(F.col("_of").isNull(), F.col("sentiment")).otherwise(labels.sentiment_label(F.col("_last.score")))
+    changed = {"Reviewer_Score": score, "sentiment": label}
+    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in features.columns])

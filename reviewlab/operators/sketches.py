@@ -3,39 +3,29 @@
 * distinct terms: HyperLogLog++ (``approx_count_distinct``), partial sketches
   per task merged after the shuffle;
 * token-count quantiles: Greenwald-Khanna style ``percentile_approx``;
-* heavy-hitter terms: Misra-Gries summaries. Each task keeps at most
-  ``counters`` candidates (pandas inside the task), summaries are summed per
-  term by Spark and pruned once more. Every estimate is an undercount by at
-  most T / (counters + 1), T being the total number of term occurrences
-  (the mergeable-summaries bound), so with 20,000 counters the error is
-  below 0.0001 * T and no exact count of every term is ever built.
+* heavy-hitter terms: frequent-items sketches (``approx_top_k``). Each task tracks
+  a bounded number of terms and the sketches are merged; no estimate is below the
+  true count, or above it by more than 3.5 / (tracked terms / 0.75) of all occurrences.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.functions import labels, text
+from reviewlab.operators.copies import copies
 from reviewlab.operators.tfidf import TfidfParams, explode_terms, ngram_order
-from pyspark import cloudpickle
-
-# The pandas functions below run on executors; shipping this module by value
-# means executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Relative standard deviation asked of HyperLogLog++.
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
-# Misra-Gries counters kept per summary.
-HEAVY_HITTER_COUNTERS = 20_000
+# Terms that a heavy-hitter sketch tracks: estimates are off by less than 0.0001 of all occurrences.
+TRACKED_TERMS = 49_152
 
 
 def train_term_occurrences(reviews: DataFrame, params: TfidfParams = TfidfParams()) -> DataFrame:
@@ -68,54 +58,18 @@ def approx_token_quantiles(features: DataFrame) -> DataFrame:
     )
 
 
-def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    """One Misra-Gries prune: subtract the (counters+1)-th largest count, keep positives."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    pruned = counts - cut
-    return pruned[pruned > 0]
-
-
-def _summaries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for batch in batches:
-            local = batch.groupby("term", sort=False)["n"].sum()
-            acc = local if acc.empty else acc.add(local, fill_value=0)
-            if len(acc) > 4 * counters:
-                acc = _prune(acc, counters)
-        acc = _prune(acc, counters)
-        yield pd.DataFrame({"term": acc.index.astype(str), "c": acc.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def approx_frequent_terms(
-    reviews: DataFrame,
-    support: float = 0.001,
-    params: TfidfParams = TfidfParams(),
-    counters: int = HEAVY_HITTER_COUNTERS,
+    reviews: DataFrame, support: float = 0.001, params: TfidfParams = TfidfParams(), tracked: int = TRACKED_TERMS
 ) -> DataFrame:
-    """Terms whose train count may reach ``support`` * T, with estimated counts.
+    """Terms that may make up ``support`` of all term occurrences of the train rows, with estimated counts.
 
-    A term is reported when its estimate is at least (support - 1/(counters+1)) * T,
-    so every term with count >= support * T is reported and none with count
-    below (support - 1/(counters+1)) * T is.
+    Every term that does is reported, and none that falls short by more than the
+    sketch's error.
     """
-    occ = train_term_occurrences(reviews, params).select("term", "n")
-    total = occ.agg(F.sum("n")).collect()[0][0] or 0
-    local = occ.mapInPandas(_summaries(counters), "term string, c long")
-    merged = local.groupBy("term").agg(F.sum("c").alias("c"))
-    # The (counters+1)-th largest merged counter, by a bounded top-k.
-    top = merged.orderBy(F.col("c").desc()).limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("k"), F.min("c").alias("cut")
-    ).collect()[0]
-    cut = int(top["cut"]) if top["k"] > counters else 0
-    threshold = (support - 1.0 / (counters + 1)) * total
-    est = F.col("c") - F.lit(cut)
-    return merged.where((est > 0) & (est >= F.lit(threshold))).select(
-        "term",
-        F.when(F.instr("term", " ") > 0, F.lit(2)).otherwise(F.lit(1)).cast("int").alias("ngram"),
-        est.cast("long").alias("est_cf"),
-    )
+    train = copies(reviews, F.col("n_train"), "review_id")
+    occurrences = explode_terms(train, "clean_review", (), params)
+    # At most this many terms can have estimates that reach the support.
+    most = math.ceil(1 / (support - 3.5 * 0.75 / tracked))
+    found = occurrences.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(term, {most}, {tracked})").alias("top"))
+    terms = found.select("total", F.explode("top").alias("hit")).where(F.col("hit.count") >= F.col("total") * support)
+    return terms.select("hit.item", "hit.count").toDF("term", "est_cf").select("term", ngram_order("term").cast("int").alias("ngram"), "est_cf")

@@ -30,6 +30,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlab.operators.copies import dealt_copies
 from reviewlab.sources.files import cut_lineage
 
 TRAIN, TEST = "train", "test"
@@ -171,11 +172,14 @@ def stratified_split(
     upto = F.sum("_copies").over(order)
     ranked = distinct_rows.withColumn("_prior", F.col("_before") + upto - F.col("_copies"))
     n_train = F.least(F.col("_copies"), F.greatest(F.lit(0), F.col("quota") - F.col("_prior")))
-    labels = F.concat(
-        F.array_repeat(F.lit(TRAIN), n_train.cast("int")),
-        F.array_repeat(F.lit(TEST), (F.col("_copies") - n_train).cast("int")),
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit(TRAIN).alias("split"), n_train.alias("times")),
+            F.struct(F.lit(TEST).alias("split"), (F.col("_copies") - n_train).alias("times")),
+        )
     )
-    expanded = ranked.select(*df.columns, F.explode(labels).alias("split"))
+    sided = ranked.select(*df.columns, sides.alias("_side")).select(*df.columns, "_side.split", "_side.times")
+    expanded = dealt_copies(sided, F.col("times"), key)
     out_cols = [*df.columns, "split"]
     return decided.select(*out_cols).unionByName(expanded.select(*out_cols))
 

@@ -11,8 +11,8 @@ vocabulary terms; terms outside the vocabulary are ignored.
 Plan shape. Rows that share a ``review_id`` are copies of one review, so the
 text is reduced to one row per review (the only shuffle of text) carrying
 how many train and test copies it has. From there everything stays
-hash-partitioned by ``review_id``: exploding terms, counting tf, the
-broadcast vocabulary lookup (its size is bounded by ``max_features``) and
+hash-partitioned by ``review_id``: exploding terms, the lookup in the
+vocabulary (broadcast up to a checked size), counting tf and
 assembling each review's vector add no exchange. Fitting the vocabulary
 shuffles term statistics by term after map-side partial aggregation, so
 even a term found in every review is pre-summed in each task.
@@ -25,9 +25,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reviewlab.functions import text
+from reviewlab.operators.copies import copies as copies_of
+
+
+#: Largest vocabulary that is broadcast; a million terms take about 50 MB.
+BROADCAST_TERMS = 1_000_000
 
 
 class EmptyVocabularyError(ValueError):
@@ -48,17 +51,6 @@ class TfidfParams:
         return json.dumps(asdict(self), sort_keys=True)
 
 
-VOCABULARY_SCHEMA = T.StructType(
-    [
-        T.StructField("term", T.StringType()),
-        T.StructField("term_index", T.IntegerType()),
-        T.StructField("df", T.LongType()),
-        T.StructField("cf", T.LongType()),
-        T.StructField("idf", T.DoubleType()),
-    ]
-)
-
-
 def words(clean: Column | str) -> Column:
     """Words of cleaned text: its space-separated tokens of at least two letters, in order.
 
@@ -185,25 +177,34 @@ def fit_vocabulary(train_terms: DataFrame, n_train: int, params: TfidfParams = T
     return numbered.select("term", "term_index", "df", "cf", idf.alias("idf"))
 
 
+def known_terms(occurrences: DataFrame, vocabulary: DataFrame, params: TfidfParams, how: str = "inner") -> DataFrame:
+    """Term occurrences joined with the vocabulary.
+
+    A vocabulary of at most ``BROADCAST_TERMS`` terms is sent to every task; for a larger
+    one Spark chooses the join.
+    """
+    small = params.max_features <= BROADCAST_TERMS
+    return occurrences.join(F.broadcast(vocabulary) if small else vocabulary, "term", how)
+
+
 def weigh(
-    terms: DataFrame,
+    docs: DataFrame,
     vocabulary: DataFrame,
     key: str = "review_id",
     carry: tuple[str, ...] = (),
     params: TfidfParams = TfidfParams(),
 ) -> DataFrame:
-    """Per key: sorted ``term_index`` and unit-length ``weight`` arrays.
+    """Per key: sorted ``term_index`` and unit-length ``weight`` arrays of its ``clean_review``.
 
-    Keys without a vocabulary term are absent here; callers left-join to keep
-    them as empty vectors. The vocabulary is broadcast: its size is bounded
-    by ``max_features``.
+    ``docs`` holds one row per key. Keys without a vocabulary term are absent here;
+    callers left-join to keep them as empty vectors. Terms are counted before
+    they meet the vocabulary, which leaves fewer rows to look up.
     """
-    vocab = F.broadcast(vocabulary.select("term", "term_index", "idf"))
+    counted = term_counts(docs, key, carry=carry, params=params)
+    known = known_terms(counted, vocabulary.select("term", "term_index", "idf"), params)
     tf = F.col("tf").cast("double")
     scaled_tf = (F.lit(1.0) + F.log(tf)) if params.sublinear_tf else tf
-    raw = terms.join(vocab, "term").select(
-        key, *carry, "term_index", (scaled_tf * F.col("idf")).alias("_raw")
-    )
+    raw = known.select(key, *carry, "term_index", (scaled_tf * F.col("idf")).alias("_raw"))
     entries = F.array_sort(F.collect_list(F.struct("term_index", "_raw")))
     # The norm is aggregated next to the entries, so the lambda below divides
     # by a column instead of re-summing the array for every element.
@@ -225,43 +226,11 @@ def empty_vector_columns() -> list[Column]:
     ]
 
 
-def long_weights(vectors: DataFrame, key: str = "review_id", copies: str | None = None) -> DataFrame:
-    """(key, term_index, weight) rows from vectors, repeated ``copies`` times."""
-    carried = [copies] if copies else []
-    entries = vectors.select(key, *carried, F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
-    out = entries.select(
-        key, F.col("_e.term_index").alias("term_index"), F.col("_e.weight").alias("weight"), *carried
-    )
-    if copies:
-        repeat = F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int")))
-        out = out.withColumn("_rep", repeat).drop("_rep", copies)
-    return out
-
-
-@dataclass
-class FittedTfidf:
-    """A fitted model plus the per-review tables the fit produced."""
-
-    vocabulary: DataFrame  # term, term_index, df, cf, idf
-    n_train: int
-    params: TfidfParams
-    reviews: DataFrame  # review_id, clean_review, sentiment, n_train, n_test
-    terms: DataFrame  # review_id, n_train, n_test, term, ngram, tf
-
-
-def fit_tfidf(
-    model_rows: DataFrame, split_rows: DataFrame, params: TfidfParams = TfidfParams()
-) -> FittedTfidf:
-    """Fit vocabulary and idf on the train copies of ``split_rows``.
-
-    Test rows never reach the statistics: a review contributes with its
-    number of train copies only.
-    """
-    reviews = reviews_with_split(model_rows, split_rows)
-    terms = term_counts(reviews, carry=("n_train", "n_test"), params=params)
-    n_train = split_rows.where(F.col("split") == "train").count()
-    vocabulary = fit_vocabulary(terms, n_train, params)
-    return FittedTfidf(vocabulary, n_train, params, reviews, terms)
+def long_weights(vectors: DataFrame, copies: str, key: str = "review_id") -> DataFrame:
+    """(key, term_index, weight) rows of vectors that stand for ``copies`` rows each."""
+    repeated = copies_of(vectors, F.col(copies), key)
+    entries = repeated.select(key, F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
+    return entries.select(key, "_e.term_index", "_e.weight")
 
 
 def require_vocabulary(vocabulary: DataFrame) -> DataFrame:
@@ -292,7 +261,7 @@ def class_top_terms(
     sums = entries.groupBy("sentiment", F.col("_e.term_index").alias("term_index")).agg(
         F.sum(F.col("_e.weight") * F.col("n_train")).alias("_sum")
     )
-    terms = F.broadcast(vocabulary.select("term_index", "term"))
+    terms = vocabulary.select("term_index", "term")
     means = sums.join(F.broadcast(class_rows), "sentiment").join(terms, "term_index").select(
         "sentiment", "term", (F.col("_sum") / F.col("_rows")).alias("mean_weight")
     )
@@ -301,3 +270,21 @@ def class_top_terms(
     return ranked.where(F.col("rank") <= k).select(
         "sentiment", F.col("rank").cast("int").alias("rank"), "term", "mean_weight"
     )
+
+
+def group_top_terms(vectors: DataFrame, vocabulary: DataFrame, group: str, min_rows: int, k: int, label: str) -> DataFrame:
+    """Per group with at least ``min_rows`` rows, the ``k`` terms with the highest mean weight in its rows of ``label``.
+
+    ``vectors`` has one row per review with the group, sentiment, n_rows (rows it stands
+    for), term_index and weight. Rows that lack a term count as 0. Ranking sees at most
+    the vocabulary per group.
+    """
+    own = F.when(F.col("sentiment") == label, F.col("n_rows"))
+    sizes = vectors.groupBy(group).agg(F.sum("n_rows").alias("_all"), F.sum(own).alias("n_labelled"))
+    sizes = sizes.where((F.col("_all") >= min_rows) & (F.col("n_labelled") > 0)).drop("_all")
+    entries = vectors.where(F.col("sentiment") == label).select(group, "n_rows", F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
+    sums = entries.groupBy(group, "_e.term_index").agg(F.sum(F.col("_e.weight") * F.col("n_rows")).alias("_sum"))
+    means = sums.join(sizes, group).join(vocabulary.select("term_index", "term"), "term_index")
+    means = means.withColumn("mean_weight", F.round(F.col("_sum") / F.col("n_labelled"), 9)).where("mean_weight > 0")
+    order = Window.partitionBy(group).orderBy(F.col("mean_weight").desc(), "term")
+    return means.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(group, "rank", "term", "mean_weight", "n_labelled")

@@ -306,12 +306,6 @@ def validation_report(
     return _report_from_counters(features, counters, schema_rows, verdict=True)
 
 
-def streaming_counters_report(features: DataFrame) -> DataFrame:
-    """Data checks and class counts without schema or verdict rows."""
-    counters = data_counters(features.columns) + class_counters(features.columns)
-    return _report_from_counters(features, counters)
-
-
 def log_report(rows: list) -> bool:
     """Log every error and warning of a collected report; return the verdict."""
     passed = True

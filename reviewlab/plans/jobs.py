@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlab.functions import text
+from reviewlab.functions import labels, text
 from reviewlab.operators import features as feat
 from reviewlab.operators import profiles, sketches, tfidf, validation
-from reviewlab.operators.classifier import predict_sentiment
+from reviewlab.operators.classifier import evaluation, predict_sentiment
 from reviewlab.operators.fingerprint import dataset_fingerprint as fingerprint_of
 from reviewlab.operators.split import stratified_split as split_rows_by
 from reviewlab.plans import pipeline
@@ -29,6 +29,7 @@ from reviewlab.streaming import feed as stream_feed
 RAW_TABLE = "hotel_reviews"
 FEED_TABLE = "review_feed"
 CONTRACTS_TABLE = "feature_contracts"
+CORRECTIONS_TABLE = "score_corrections"
 
 
 def raw_source(data_dir: str) -> RawSource:
@@ -276,8 +277,8 @@ def tfidf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_weights(spark: SparkSession, data_dir: str, copies: str) -> DataFrame:
-    _, terms, vocabulary, _ = _fit(spark, data_dir)
-    vectors = tfidf.weigh(terms.where(F.col(copies) > 0), vocabulary, carry=(copies,))
+    reviews, _, vocabulary, _ = _fit(spark, data_dir)
+    vectors = tfidf.weigh(reviews.where(F.col(copies) > 0), vocabulary, carry=(copies,))
     return tfidf.long_weights(vectors, copies=copies)
 
 
@@ -323,8 +324,8 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 terms by mean train TF-IDF weight in each sentiment class."""
-    reviews, terms, vocabulary, _ = _fit(spark, data_dir)
-    vectors = tfidf.weigh(terms.where(F.col("n_train") > 0), vocabulary, carry=("n_train",))
+    reviews, _, vocabulary, _ = _fit(spark, data_dir)
+    vectors = tfidf.weigh(reviews.where(F.col("n_train") > 0), vocabulary, carry=("n_train",))
     return tfidf.class_top_terms(vectors, reviews, vocabulary, k=20)
 
 
@@ -352,7 +353,21 @@ def model_split_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a classifier on train vectors; predict every test row."""
     _, result = _vectorized(spark, data_dir, "classifier")
-    return predict_sentiment(result.rows)
+    return predict_sentiment(result.vectors)
+
+
+def classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of the classifier on the test rows."""
+    return evaluation(sentiment_classifier_train(spark, data_dir))
+
+
+def hotel_top_terms(spark: SparkSession, data_dir: str, min_reviews: int = 50, k: int = 20) -> DataFrame:
+    """What guests complain about: the leading terms of each hotel's negative reviews."""
+    _, result = _vectorized(spark, data_dir, "hotel_terms")
+    hotels = stored_raw(spark, data_dir).groupBy("review_id").agg(F.min("Hotel_Name").alias("Hotel_Name"))
+    vectors = result.vectors.join(hotels, "review_id").withColumn("n_rows", F.col("n_train") + F.col("n_test"))
+    found = tfidf.group_top_terms(vectors, result.vocabulary, "Hotel_Name", min_reviews, k, labels.NEGATIVE)
+    return found.withColumnRenamed("n_labelled", "n_negative")
 
 
 # ---------------------------------------------------------------- sketches
@@ -449,12 +464,28 @@ def feed_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def append_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table of the export plus one appended row per delivered review."""
-    layout = layout_for(spark, "append_feed")
+def _store_with_feed(spark: SparkSession, data_dir: str, job: str) -> Layout:
+    layout = layout_for(spark, job)
     pipeline.store_stage(spark, raw_source(data_dir), layout)
     feed = spark.read.parquet(table_path(data_dir, FEED_TABLE))
     firsts = stream_feed.first_delivery_rows(feed)
     incoming = stream_feed.featurize_deliveries(firsts).select(*feat.FEATURE_COLUMNS)
     feature_store.save_features(incoming, layout.store, mode="append")
+    return layout
+
+
+def append_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table of the export plus one appended row per delivered review."""
+    return feature_store.load_features(spark, _store_with_feed(spark, data_dir, "append_feed").store)
+
+
+def apply_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table after every review got its last corrected score and the label that follows."""
+    layout = _store_with_feed(spark, data_dir, "score_corrections")
+    before = feature_store.load_features(spark, layout.store)
+    corrections = spark.read.parquet(table_path(data_dir, CORRECTIONS_TABLE))
+    # A table can't be replaced while it is read, so the corrected rows are kept beside it first.
+    corrected = f"{layout.processed}/corrected_features"
+    feat.with_corrected_scores(before, corrections).write.parquet(corrected)
+    feature_store.save_features(spark.read.parquet(corrected), layout.store, mode="replace")
     return feature_store.load_features(spark, layout.store)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewlab.operators import features as feat
 from reviewlab.operators import tfidf, validation
+from reviewlab.operators.copies import copies
 from reviewlab.operators.fingerprint import dataset_fingerprint, fingerprint_value
 from reviewlab.operators.split import stratified_split
 from reviewlab.sources import feature_store, model_store
@@ -155,6 +156,7 @@ def store_stage(
 @dataclass
 class VectorizeResult:
     rows: DataFrame  # review_id, sentiment, split, term_index, weight (one per feature row)
+    vectors: DataFrame  # one per review: review_id, sentiment, n_train, n_test, term_index, weight
     vocabulary: DataFrame  # term, term_index, df, cf, idf (reloaded from the model store)
     reviews: DataFrame  # review_id, clean_review, sentiment, n_train, n_test
     n_train: int
@@ -182,11 +184,7 @@ def split_reviews(
 def expand_copies(reviews: DataFrame, split: str) -> DataFrame:
     """One row per copy of each review in ``split``: review_id, clean_review, sentiment."""
     n = F.col("n_train") if split == "train" else F.col("n_test")
-    return (
-        reviews.where(n > 0)
-        .select("review_id", "clean_review", "sentiment", F.explode(F.array_repeat(F.lit(1), n.cast("int"))).alias("_c"))
-        .drop("_c")
-    )
+    return copies(reviews, n, "review_id").select("review_id", "clean_review", "sentiment")
 
 
 def write_split_table(reviews: DataFrame, layout: Layout, split: str, version: str = "v1") -> DataFrame:
@@ -223,21 +221,18 @@ def vectorize_stage(
         train_fp,
     )
     saved = model_store.load_model(spark, layout.models, version)
-    vectors = tfidf.weigh(terms, saved.vocabulary, params=params)
-    rows = reviews.join(vectors, "review_id", "left").select(
-        "review_id",
-        "sentiment",
-        F.explode(
-            F.concat(
-                F.array_repeat(F.lit("train"), F.col("n_train").cast("int")),
-                F.array_repeat(F.lit("test"), F.col("n_test").cast("int")),
-            )
-        ).alias("split"),
-        *tfidf.empty_vector_columns(),
+    weighed = tfidf.weigh(reviews, saved.vocabulary, params=params)
+    vectors = reviews.join(weighed, "review_id", "left").select(
+        "review_id", "sentiment", "n_train", "n_test", *tfidf.empty_vector_columns()
     )
+    vectors.write.mode("overwrite").parquet(f"{layout.processed}/vectors_{version}")
+    vectors = spark.read.parquet(f"{layout.processed}/vectors_{version}")
+    rows = copies(vectors, F.col("n_train"), "review_id").withColumn("split", F.lit("train")).unionByName(
+        copies(vectors, F.col("n_test"), "review_id").withColumn("split", F.lit("test"))
+    ).select("review_id", "sentiment", "split", "term_index", "weight")
     size = int(saved.metadata["vocabulary_size"])
     log.info("train rows %s, test rows %s, vocabulary size %s", n_train, n_test, size)
-    return VectorizeResult(rows, saved.vocabulary, reviews, n_train, n_test, size, location, params)
+    return VectorizeResult(rows, vectors, saved.vocabulary, reviews, n_train, n_test, size, location, params)
 
 
 # ---------------------------------------------------------------- all stages

@@ -29,7 +29,7 @@ def test_weights_reuse_the_review_partitioning(spark):
     reviews = pipeline.split_reviews(jobs.features_of(spark, data_dir("sf0.001")))
     terms = tfidf.term_counts(reviews, carry=("n_train", "n_test"))
     vocabulary = tfidf.fit_vocabulary(terms, 800).checkpoint()
-    plan = _plan(tfidf.weigh(terms, vocabulary))
+    plan = _plan(tfidf.weigh(reviews, vocabulary))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
 

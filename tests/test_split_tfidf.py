@@ -84,11 +84,11 @@ def example(spark):
     params = tfidf.TfidfParams(min_df=2)
     terms = tfidf.term_counts(reviews, carry=("n_train", "n_test"), params=params)
     vocabulary = tfidf.fit_vocabulary(terms, len(TRAIN), params)
-    return terms, vocabulary, params
+    return terms, vocabulary, params, reviews
 
 
 def test_vocabulary_and_idf_golden(example):
-    _, vocabulary, _ = example
+    _, vocabulary, *_ = example
     got = [(r.term, r.term_index, r.df, r.cf, round(r.idf, 6)) for r in vocabulary.orderBy("term_index").collect()]
     assert got == [
         ("good", 0, 2, 3, 1.510826),
@@ -98,8 +98,8 @@ def test_vocabulary_and_idf_golden(example):
 
 
 def test_weights_golden(example):
-    terms, vocabulary, params = example
-    vectors = {r.review_id: r for r in tfidf.weigh(terms, vocabulary, params=params).collect()}
+    _, vocabulary, params, reviews = example
+    vectors = {r.review_id: r for r in tfidf.weigh(reviews, vocabulary, params=params).collect()}
     assert [round(w, 6) for w in vectors[1].weight] == [0.796198, 0.470247, 0.380706]
     assert [round(w, 6) for w in vectors[2].weight] == [0.613667, 0.613667, 0.496816]
     assert vectors[3].term_index == [2] and vectors[3].weight == [1.0]
@@ -108,7 +108,7 @@ def test_weights_golden(example):
 
 
 def test_vocabulary_cap_keeps_highest_counts_with_term_ties(example, spark):
-    terms, _, _ = example
+    terms, *_ = example
     top2 = tfidf.fit_vocabulary(terms, 4, tfidf.TfidfParams(min_df=2, max_features=2))
     assert [r.term for r in top2.orderBy("term_index").collect()] == ["good", "room"]
     top1 = tfidf.fit_vocabulary(terms, 4, tfidf.TfidfParams(min_df=2, max_features=1))
@@ -116,7 +116,7 @@ def test_vocabulary_cap_keeps_highest_counts_with_term_ties(example, spark):
 
 
 def test_empty_vocabulary_is_an_error(example):
-    terms, _, _ = example
+    terms, *_ = example
     with pytest.raises(tfidf.EmptyVocabularyError):
         tfidf.require_vocabulary(tfidf.fit_vocabulary(terms, 4, tfidf.TfidfParams(min_df=50)))
 
