@@ -83,3 +83,19 @@ def test_copies_of_a_hot_row_are_made_by_several_tasks(spark, monkeypatch):
     got = made.groupBy("id").agg(F.count("*").alias("n"), F.countDistinct("task").alias("tasks")).collect()
     assert {r.id: r.n for r in got} == {1: 5000, 2: 1, 4: 100, 5: 101}
     assert next(r.tasks for r in got if r.id == 1) > 1
+
+
+def test_saved_model_pairs_with_its_train_table(spark):
+    row = jobs.model_split_pairing(spark, data_dir("sf0.001")).first()
+    train = jobs.stratified_split(spark, data_dir("sf0.001")).where("split = 'train'").count()
+    assert (row.matches, row.train_rows) == (True, train)
+
+
+def test_scores_of_deliveries_equal_a_batch_run_of_the_saved_model(spark):
+    folder = data_dir("sf0.001")
+    _, result = jobs._vectorized(spark, folder, "expected_scores")
+    feed = spark.read.parquet(f"{folder}/review_feed.parquet")
+    expected = jobs.stream_feed.score_deliveries(feed, result.vocabulary, result.params)
+    got = jobs.score_incoming_reviews(spark, folder)
+    assert got.count() == feed.count()
+    assert_same_rows(got.collect(), expected.collect(), "scores")
