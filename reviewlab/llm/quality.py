@@ -2,16 +2,18 @@
 
 A reference for each language is counted over all documents. A document goes when its own
 histogram lies too far from it, measured by Jensen-Shannon distance, or when simple rules
-for length and repetition fail.
+for length and repetition fail. A short text's few common words lie far from the reference by
+chance alone, so their distance is judged against that of texts of like length and language.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlab.llm import strings
@@ -19,9 +21,14 @@ from reviewlab.llm.tables import documents, saved
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-#: Largest Jensen-Shannon distances (0 to 1) to the language's characters and common words.
+#: Largest Jensen-Shannon distance (0 to 1) to the language's characters.
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.45
+#: Most that the squared distance to the language's common words may exceed the usual one. Squared
+#: distances add up: one part comes from the text's length, the rest from how it is written.
+MAX_WORD_EXCESS = 0.04
+#: Documents that a length needs for a usual distance of its own; with fewer, that of shorter texts holds.
+ENOUGH = 20
+LENGTHS = 64
 
 #: Common words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -119,16 +126,42 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (divergence(p) + divergence(q)) / 2))
 
 
+class Measures:
+    """Distances of a block of texts to their languages, and which texts the simple rules reject."""
+
+    def __init__(self, part: pa.RecordBatch):
+        self.texts = texts = Texts(part.column("text"))
+        reference = np.array([x or [0] * (_KINDS + len(_COMMON) + 1) for x in part.column("reference").to_pylist()])
+        self.characters = distance(texts.characters, reference[:, :_KINDS])
+        self.common = distance(texts.common_words(), reference[:, _KINDS:])
+        self.repeated = texts.repeated_words()
+        self.failed = (texts.n_words < MIN_WORDS) | (self.repeated > MAX_REPEATED * texts.n_words)
+        self.passed = ~self.failed & (self.characters <= MAX_CHARACTER_DISTANCE)
+        #: Texts of one length differ by less than half in their number of words.
+        self.length = (2 * np.log2(np.maximum(texts.n_words, 1))).astype(np.int32)
+
+
+def _distance_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many otherwise good texts of each language and length have which word distance, in thousandths."""
+    sums: Counter[tuple[str | None, int, int]] = Counter()
+    for batch in batches:
+        for part in strings.blocks(batch):
+            found = Measures(part)
+            langs = part.column("lang").filter(pa.array(found.passed)).to_pylist()
+            sums.update(zip(langs, found.length[found.passed].tolist(), np.rint(1000 * found.common[found.passed]).astype(int).tolist()))
+    if sums:
+        langs, lengths, distances = zip(*sums)
+        columns = [pa.array(langs, pa.string()), pa.array(lengths, pa.int32()), pa.array(distances, pa.int32()), pa.array(list(sums.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "length", "distance", "n"])
+
+
 def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in strings.blocks(batch):
-            texts = Texts(part.column("text"))
-            reference = np.array([x or [0] * (_KINDS + len(_COMMON) + 1) for x in part.column("reference").to_pylist()])
-            characters = distance(texts.characters, reference[:, :_KINDS])
-            common = distance(texts.common_words(), reference[:, _KINDS:])
-            repeated = texts.repeated_words()
-            failed = (texts.n_words < MIN_WORDS) | (repeated > MAX_REPEATED * texts.n_words)
-            kept = ~failed & (characters <= MAX_CHARACTER_DISTANCE) & (common <= MAX_WORD_DISTANCE)
+            found = Measures(part)
+            texts, characters, common, repeated, failed = found.texts, found.characters, found.common, found.repeated, found.failed
+            usual = np.array([x or [None] * LENGTHS for x in part.column("usual").to_pylist()], float).reshape(-1, LENGTHS)
+            kept = found.passed & (common**2 - usual[np.arange(texts.count), found.length] ** 2 <= MAX_WORD_EXCESS)
             word_chars = texts.characters.sum(1) - texts.characters[:, 3]
             columns = {
                 "doc": part.column("doc"), "n_words": texts.n_words, "word_chars": word_chars, "n_symbols": texts.characters[:, 5], "n_dup_lines": texts.repeated_lines(),
@@ -137,6 +170,15 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(np.ascontiguousarray(x)) for x in columns.values()], names=list(columns))
 
 
+def _usual_distances(measured: DataFrame) -> DataFrame:
+    """The median word distance of each length, as an array for each language (``known``)."""
+    median = measured.groupBy("lang", "length").agg(F.percentile("distance", 0.5, F.col("n")).alias("median"), F.sum("n").alias("n"))
+    shorter = Window.partitionBy("lang").orderBy("length")
+    usual = F.coalesce(F.last(F.when(F.col("n") >= ENOUGH, F.col("median")), ignorenulls=True).over(shorter), F.col("median")) / 1000
+    found = median.select("lang", "length", usual.alias("usual")).groupBy(F.col("lang").alias("known")).agg(F.map_from_entries(F.collect_list(F.struct("length", "usual"))).alias("usual"))
+    return found.select("known", F.transform(F.sequence(F.lit(0), F.lit(LENGTHS - 1)), lambda k: F.col("usual")[k]).alias("usual"))
+
+
 def judged_documents(docs: DataFrame) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
@@ -148,7 +190,11 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     counts = docs.select("text", "lang").mapInArrow(_profile_rows, "lang string, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
     profile = F.transform(F.array_sort(F.collect_list(F.struct("place", "n"))), lambda x: x["n"]).alias("reference")
     references = saved(counts.groupBy(F.col("lang").alias("of")).agg(profile), "language-references")
-    whole = docs.select(F.struct("*").alias("doc"), "text", "lang").join(references, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of", "lang")
+    same = F.col("lang").eqNullSafe(F.col("of"))
+    measured = docs.select("text", "lang").join(references, same, "left").mapInArrow(_distance_rows, "lang string, length int, distance int, n long")
+    measured = measured.groupBy("lang", "length", "distance").agg(F.sum("n").alias("n"))
+    references = saved(references.join(_usual_distances(measured), F.col("of").eqNullSafe(F.col("known")), "left").drop("known"), "language-distances")
+    whole = docs.select(F.struct("*").alias("doc"), "text", "lang").join(references, same, "left").drop("of", "lang")
     kind = whole.schema["doc"].dataType.simpleString()
     longs = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     return whole.mapInArrow(_judged, f"doc {kind}, {longs}, character_distance double, word_distance double, base_failed boolean, kept boolean")

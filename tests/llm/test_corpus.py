@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import tiktoken
+from conftest import data_dir
 from made_documents import docs, no_docs, texts
 from pyspark.sql import functions as F
 
@@ -141,6 +142,15 @@ def test_quality_rejects_symbols_only(spark):
     assert all(character <= 1 for character in quality.distance(np.array([[1, 0]]), np.array([[0, 1]])))
 
 
+def test_quality_agrees_with_labels(spark):
+    folder = data_dir("sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    judged = quality.document_quality(spark, folder).filter("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] <= 0.05
+    assert kept[1] >= 0.99
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults and texts are made up for this test.
     pick = random.Random(8)
