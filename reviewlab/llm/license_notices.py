@@ -25,6 +25,7 @@ NOTICES = {
     "this work is licensed under a creative commons attribution": "cc-by",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "all rights reserved": "all-rights-reserved",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
 }
 #: Share of a notice's word pairs that must be found, and words that may be put in or left out at once.

@@ -114,6 +114,12 @@ def test_license_phrases_and_notices(spark, docs, no_docs):
     assert license_notices.license_notices(no_docs).count() == 0
 
 
+def test_short_rights_notice(spark):
+    rows = [(1, "(c) The Authors. All rights reserved."), (2, "All rights of way are reserved."), (3, "all rights")]
+    got = {r.doc_id: (r.labels, r.base_labels, r.n_base) for r in license_notices.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("all-rights-reserved", "", 0), 2: ("", "", 0), 3: ("", "", 0)}
+
+
 def test_quality_measures(docs, texts, no_docs):
     want = []
     for doc_id, text, *_ in texts:
