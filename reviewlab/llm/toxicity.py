@@ -1,9 +1,9 @@
 """Score texts for toxicity by how much better a toxic dictionary compresses them.
 
-Two zstandard dictionaries are trained, one on ordinary texts and one on the windows of
-toxic texts that recur there and that ordinary texts lack. A window is a word, or 32 bytes
-of a longer one. It gains by as many bytes as the toxic dictionary compresses it shorter
-than the ordinary one. Thresholds on the gains are weighed by a logistic model that is
+Two zstandard dictionaries are made, one trained on ordinary texts and one of the windows of
+toxic texts that recur there far more often than in ordinary texts. A window is a word, or
+32 bytes of a longer one. If the toxic dictionary holds it whole, it gains by as many bytes
+as that dictionary compresses it shorter than the ordinary one. Thresholds on the gains are weighed by a logistic model that is
 fitted on other labelled texts.
 """
 
@@ -29,8 +29,12 @@ SAMPLE_CHARS = 50_000
 WINDOW = 32
 #: Toxic texts that must share a window before the dictionary learns it.
 RECURS = 3
-TOXIC_BYTES, ORDINARY_BYTES = 1024, 16384
-THRESHOLDS = (4, 6, 8)
+#: How many times as often toxic texts must hold it as ordinary ones.
+TIMES = 10
+ORDINARY_BYTES = 16384
+THRESHOLDS = (2, 4, 8)
+#: Most compressed bytes of a window that is a single match.
+WHOLE = 16
 REMEMBERED = 500_000
 
 
@@ -44,6 +48,21 @@ def _windows(text: str) -> list[bytes]:
     return [b" " + word[k : k + WINDOW] + b" " for word in words for k in range(0, len(word), WINDOW)]
 
 
+def _telling(toxic: list[str], ordinary: list[str]) -> list[bytes]:
+    """Windows that toxic texts hold much more often than ordinary ones, the most telling last.
+
+    Among so many windows some recur by chance. One is taken if its number of toxic texts is
+    less likely than one in as many as there are windows (Chernoff's bound).
+    """
+    found, usual = (Counter(w for text in texts for w in set(_windows(text))) for texts in (toxic, ordinary))
+    evidence = {}
+    for window, count in found.items():
+        expected = (usual[window] + 1) * len(toxic) / max(1, len(ordinary))
+        if count >= RECURS and count >= TIMES * expected:
+            evidence[window] = count * np.log(count / expected) - count + expected
+    return sorted((w for w, x in evidence.items() if x > np.log(len(found))), key=lambda w: (evidence[w], w))
+
+
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
     try:
         return _wide(zstandard.train_dictionary(size, samples).as_bytes())
@@ -75,7 +94,8 @@ class Gains:
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-        options = zstandard.ZstdCompressionParameters.from_level(3, min_match=6, write_content_size=False, write_checksum=False, write_dict_id=False)
+        """Looks through all places that start alike, so that of words with one stem the right one is found."""
+        options = zstandard.ZstdCompressionParameters.from_level(3, min_match=6, strategy=zstandard.STRATEGY_LAZY, search_log=10, chain_log=16, write_content_size=False, write_checksum=False, write_dict_id=False)
         return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=options)
 
     def features(self, text: str) -> np.ndarray:
@@ -85,7 +105,8 @@ class Gains:
             self.known = {}
         for window in set(windows).difference(self.known):
             wide = _wide(window)
-            self.known[window] = len(self.ordinary.compress(wide)) - len(self.toxic.compress(wide))
+            size = len(self.toxic.compress(wide))
+            self.known[window] = len(self.ordinary.compress(wide)) - size if size <= WHOLE else 0
         gains = np.array([0, *map(self.known.__getitem__, windows)])
         counts = np.array([(gains >= least).sum() for least in THRESHOLDS])
         return np.array([*np.log1p(counts), *(100 * counts / len(gains)), gains.max() / 10, np.log(len(gains))])
@@ -97,13 +118,9 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> Model:
     order = np.random.default_rng(3)
     for texts in (a, b):
         order.shuffle(texts)
-    known = {window for text in b[: len(b) * 2 // 3] for window in _windows(text)}
-    found = [[w for w in _windows(text) if w not in known] for text in a[: len(a) * 2 // 3]]
-    spread = Counter(w for windows in found for w in set(windows))
-    recurring = [w for windows in found for w in windows if spread[w] >= RECURS]
     lowered = [text.lower().encode() for text in b[: len(b) * 2 // 3]]
     plain = _dictionary(ORDINARY_BYTES, [raw[k : k + 256] for raw in lowered for k in range(0, len(raw), 256)])
-    focused = _dictionary(TOXIC_BYTES, [b"".join(recurring[k : k + 8]) for k in range(0, len(recurring), 8)])
+    focused = _wide(b"".join(_telling(a[: len(a) * 2 // 3], b[: len(b) * 2 // 3])))
     gains = Gains(focused, plain)
     rest = [(text, label) for texts, label in ((a, 1), (b, 0)) for text in texts[len(texts) * 2 // 3 :]]
     features = np.array([gains.features(text) for text, _ in rest] or [gains.features("")])

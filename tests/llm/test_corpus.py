@@ -177,6 +177,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
 
 
+def test_toxicity_is_found_in_every_language(spark):
+    folder = data_dir("sf0.1")
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 1").join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    held = toxicity.document_toxicity(spark, folder).filter("held_out").join(toxic, "doc_id")
+    found = {r.lang: r.share for r in held.groupBy("lang").agg(F.avg("predicted").alias("share")).collect()}
+    assert set(found) == {"en", "fr", "de", "es"}
+    assert min(found.values()) >= 0.6
+
+
 def test_toxicity_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score < 0.6 for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, none)).collect()} == {True}
