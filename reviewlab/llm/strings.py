@@ -17,10 +17,17 @@ BLOCK_BYTES = 1 << 20
 _BREAK = np.zeros(256, bool)
 _BREAK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BYTE_NAMES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+# Strings are polynomials modulo a prime. (Modulo a power of two, patterns exist that collide for any base.)
+_PRIME_BITS = 61
+_PRIME = np.uint64(2**_PRIME_BITS - 1)
+_BASE = 0x19E3779B97F4A7C1
+_LETTERS = np.random.default_rng(11).choice(np.arange(1, 2**16), 256, replace=False).astype(np.uint64)
+#: Powers are summed in limbs of 21 bits, so sums are exact for strings of up to 2**27 bytes.
+_LIMB = 21
+_powers: dict[int, np.ndarray] = {}
 
 
 def blocks(batch: pa.RecordBatch, column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -70,20 +77,39 @@ def mixed(names: np.ndarray) -> np.ndarray:
     return names
 
 
-def _power(kind: str, size: int) -> np.ndarray:
-    if len(_powers[kind]) < size:
-        base = _BASE if kind == "up" else pow(_BASE, -1, 2**64)
-        steps = np.full(max(size, BLOCK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps)
-    return _powers[kind][:size]
+def _reduced(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers & _PRIME) + (numbers >> np.uint64(_PRIME_BITS))
+    return np.where(numbers >= _PRIME, numbers - _PRIME, numbers)
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime of numbers below it."""
+    half, low_half, low_bits = np.uint64(32), np.uint64(2**32 - 1), np.uint64(2**29 - 1)
+    a_high, a_low, b_high, b_low = a >> half, a & low_half, b >> half, b & low_half
+    middle, low = a_high * b_low + a_low * b_high, a_low * b_low
+    total = (a_high * b_high << np.uint64(3)) + (middle >> np.uint64(29)) + ((middle & low_bits) << half)
+    return _reduced(total + (low >> np.uint64(_PRIME_BITS)) + (low & _PRIME))
+
+
+def _powers_of(base: int, size: int) -> np.ndarray:
+    """The powers of ``base`` from 0 on, ``size`` of them or more."""
+    found = _powers.get(base, np.ones(1, np.uint64))
+    while len(found) < size:
+        step = np.array([pow(base, len(found), int(_PRIME))], np.uint64)
+        found = np.concatenate([found, _product(found, step)])
+    _powers[base] = found
+    return found
 
 
 def string_names(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Names of the byte strings ``raw[start:end]``."""
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_NAMES[raw] * _power("up", len(raw)), out=sums[1:])
-    names = (sums[ends] - sums[starts]) * _power("down", len(raw) + 1)[starts]
+    letters, powers = _LETTERS[raw], _powers_of(_BASE, len(raw))[: len(raw)]
+    sums, names = np.zeros(len(raw) + 1, np.uint64), np.zeros(len(starts), np.uint64)
+    for shift in range(0, _PRIME_BITS, _LIMB):
+        np.cumsum(letters * ((powers >> np.uint64(shift)) & np.uint64(2**_LIMB - 1)), out=sums[1:])
+        part = _reduced(sums[ends] - sums[starts])
+        names += ((part << np.uint64(shift)) & _PRIME) | (part >> np.uint64(_PRIME_BITS - shift))
+    names = _product(_reduced(names), _powers_of(pow(_BASE, -1, int(_PRIME)), len(raw) + 1)[starts])
     return mixed(names + (ends - starts).astype(np.uint64))
 
 
