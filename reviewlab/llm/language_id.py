@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,16 +89,17 @@ class Languages:
 def fit_languages(labelled: DataFrame) -> Languages:
     """Fit the classifier on ``labelled`` (text, lang).
 
-    Of every language it takes up to 500 texts, 8,000 in all, in an order set by a hash, and from
+    Of every language it takes up to 500 texts, 8,000 in all, chosen by a hash of the text, and from
     each a piece of up to 2,000 characters at a place that the hash picks. Rows without text
-    or language are left out. Without any row the classifier knows no language.
+    or language are left out, and texts that repeat count once. Without any row the classifier knows no language.
     """
-    order = F.xxhash64("text", "lang")
-    at = F.pmod(order, F.greatest(F.length("text") - PIECE_BYTES + 1, F.lit(1))) + 1
+    known = labelled.filter("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("order"), "text")
+    # Every task reports one hash per language and slot; texts are read only for the few that win.
+    slots = known.groupBy("lang", F.pmod("order", F.lit(TEXTS_PER_LANGUAGE)).alias("slot")).agg(F.min("order").alias("order"))
+    chosen = slots.orderBy("slot", "lang").limit(TEXTS)
+    at = F.pmod("order", F.greatest(F.length("text") - PIECE_BYTES + 1, F.lit(1))) + 1
     piece = F.substring("text", at.cast("int"), F.lit(PIECE_BYTES))
-    known = labelled.filter("text is not null and lang is not null").select("lang", order.alias("order"), piece.alias("text"))
-    ranked = known.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-    rows = ranked.filter(F.col("rank") <= TEXTS_PER_LANGUAGE).orderBy("rank", "lang").limit(TEXTS).collect()
+    rows = known.join(F.broadcast(chosen), ["lang", "order"]).groupBy("slot", "lang").agg(F.min(piece).alias("text")).orderBy("slot", "lang").collect()
     names = sorted({r.lang for r in rows})
     if not rows:
         return Languages(names, np.zeros((0, 1 << BITS), np.float32), np.zeros((0, 0), np.float32))

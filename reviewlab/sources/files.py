@@ -26,14 +26,15 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -47,7 +48,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def has_files(spark: SparkSession, path: str) -> bool:
     """True when a table's folder holds data files, whether or not a marker says it is complete."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
 
 
@@ -91,7 +92,7 @@ def local_path(path: str) -> str:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file (a manifest) through the Hadoop file system."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -101,7 +102,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by ``write_text_file``; None when absent."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm

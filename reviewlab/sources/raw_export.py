@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlab.functions.text import null_if_missing
+from reviewlab.sources.csv_files import LARGE_FILE, read_csv_text
 
 # Declared types of the export's columns, in the platform's column order.
 RAW_SCHEMA = T.StructType(
@@ -38,18 +39,6 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
-# CSV dialect shared by every CSV read and write in the library: RFC-4180
-# quoting, quotes escaped by doubling, values kept byte for byte.
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-}
-
 
 def typed_from_text(c: Column, dtype: T.DataType) -> Column:
     """Missing marker to null, then cast text to ``dtype``; NaN becomes null.
@@ -91,33 +80,20 @@ def normalize_typed(df: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFra
     return df.select(*out)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line of a CSV file or folder of files."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
-
-
 def read_csv_by_name(
-    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True, large_file: int = LARGE_FILE
 ) -> DataFrame:
     """Scan CSV with a declared schema, binding columns by header name.
 
-    Spark's CSV reader binds a schema by position, so the header is read
-    first and a string schema is declared in header order (``enforceSchema``
-    off makes Spark verify every file's header against it). Values are then
-    converted by name: markers to null, text to the declared types. Columns
-    in the header but not in ``schema`` are kept as text.
-
-    ``multi_line`` keeps quoted line breaks inside one record; it makes each
-    file a single split, so large exports should arrive as many files.
+    Values are converted by name: markers to null, text to the declared types. Columns in
+    the header but not in ``schema`` are kept as text, after the declared ones.
+    ``multi_line`` keeps quoted line breaks inside one record.
     """
-    header = csv_header(spark, path)
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
-    options = dict(CSV_READ_OPTIONS, enforceSchema="false", multiLine=str(multi_line).lower())
-    raw = spark.read.options(**options).schema(text_schema).csv(path)
+    raw = read_csv_text(spark, path, multi_line, large_file)
     declared = {f.name: f.dataType for f in schema.fields}
-    ordered = [f.name for f in schema.fields if f.name in header] + [
-        n for n in header if n not in declared
-    ]
+    if not raw.columns:
+        return spark.createDataFrame([], schema)
+    ordered = [n for n in declared if n in raw.columns] + [n for n in raw.columns if n not in declared]
     return raw.select(
         *[
             typed_from_text(F.col(f"`{n}`"), declared.get(n, T.StringType())).alias(n)
@@ -129,8 +105,8 @@ def read_csv_by_name(
 def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
-    A single-file export (one Parquet row group, or a multi-line CSV file,
-    which cannot be split) is read by one task, and every per-row text step
+    A single-file export (one Parquet row group, or a CSV file too small to
+    be read in splits) is read by one task, and every per-row text step
     after it would run in that task too. Such a scan is spread over all
     cores by the hash of each row's position in the scan: evenly, even when
     one key repeats on many rows (hashing by the key would send all of its
@@ -149,11 +125,11 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def read_raw_export(
-    spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = True
+    spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = True, large_file: int = LARGE_FILE
 ) -> DataFrame:
     """Scan the raw review export (CSV or Parquet) under the export's rules."""
     if fmt == "csv":
-        return spread_scan(read_csv_by_name(spark, path, RAW_SCHEMA, multi_line=multi_line))
+        return spread_scan(read_csv_by_name(spark, path, RAW_SCHEMA, multi_line, large_file))
     if fmt == "parquet":
         return spread_scan(normalize_typed(spark.read.parquet(path), RAW_SCHEMA))
     raise ValueError(f"unsupported export format: {fmt!r}")
