@@ -35,6 +35,29 @@ def dataset_fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
+def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row that tells how a table changed: n_rows now, and how many keys were added, removed, changed or stayed the same.
+
+    A key's rows are compared by their number and the sum of their hashes, so their order and
+    the partitioning don't matter, and a key repeated on many rows is summed before the shuffle.
+    """
+
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        content = F.struct(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("hash")).alias(name)
+        return df.select(F.col(key).alias("key"), row_hash(df).alias("hash")).groupBy("key").agg(content)
+
+    old, new = summed(before, "old"), summed(after, "new")
+    both = old.join(new, old["key"].eqNullSafe(new["key"]), "full").select("old", "new")
+    gone, come = F.col("new").isNull(), F.col("old").isNull()
+    return both.agg(
+        F.coalesce(F.sum("new.n"), F.lit(0)).cast("long").alias("n_rows"),
+        F.count_if(come).alias("n_added"),
+        F.count_if(gone).alias("n_removed"),
+        F.count_if(~come & ~gone & (F.col("old") != F.col("new"))).alias("n_changed"),
+        F.count_if(~come & ~gone & (F.col("old") == F.col("new"))).alias("n_same"),
+    )
+
+
 def fingerprint_value(df: DataFrame) -> tuple[int, str]:
     """(n_rows, fingerprint as text) for recording in manifests."""
     row = dataset_fingerprint(df).collect()[0]

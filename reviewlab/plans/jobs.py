@@ -10,6 +10,8 @@ inside the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from reviewlab.operators import features as feat
 from reviewlab.operators import profiles, sketches, tfidf, validation
 from reviewlab.operators.classifier import evaluation, predict_sentiment
 from reviewlab.operators.fingerprint import dataset_fingerprint as fingerprint_of
+from reviewlab.operators.fingerprint import row_changes
 from reviewlab.operators.split import stratified_split as split_rows_by
 from reviewlab.plans import pipeline
 from reviewlab.plans.pipeline import Layout, RawSource
@@ -479,13 +482,28 @@ def append_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_store.load_features(spark, _store_with_feed(spark, data_dir, "append_feed").store)
 
 
+def feature_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the feature table from one release to the next.
+
+    v1 holds the export, v2 adds the delivered reviews, v3 applies score corrections, and v4 is v1 restored.
+    """
+    layout = _store_with_feed(spark, data_dir, "table_versions")
+    corrections = spark.read.parquet(table_path(data_dir, CORRECTIONS_TABLE))
+    feature_store.save_features(feat.with_corrected_scores(feature_store.load_features(spark, layout.store), corrections), layout.store)
+    current = feature_store.restore_features(spark, layout.store, 1)
+    before = feature_store.load_features(spark, layout.store, version=1).limit(0)
+    found = []
+    for number in feature_store.table_versions(spark, layout.store):
+        now = feature_store.load_features(spark, layout.store, version=number)
+        found.append(row_changes(before, now, "review_id").select(F.lit(f"v{number}").alias("version"), "*", F.lit(number == current).alias("current")))
+        before = now
+    return reduce(DataFrame.union, found)
+
+
 def apply_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after every review got its last corrected score and the label that follows."""
     layout = _store_with_feed(spark, data_dir, "score_corrections")
     before = feature_store.load_features(spark, layout.store)
     corrections = spark.read.parquet(table_path(data_dir, CORRECTIONS_TABLE))
-    # A table can't be replaced while it is read, so the corrected rows are kept beside it first.
-    corrected = f"{layout.processed}/corrected_features"
-    feat.with_corrected_scores(before, corrections).write.parquet(corrected)
-    feature_store.save_features(spark.read.parquet(corrected), layout.store, mode="replace")
+    feature_store.save_features(feat.with_corrected_scores(before, corrections), layout.store, mode="replace")
     return feature_store.load_features(spark, layout.store)

@@ -325,9 +325,10 @@ def run_all_stages(
 
     if statuses.get("validate") == "ran":
         store_inputs = {**interim(), "table": feature_store.DEFAULT_TABLE}
-        table_path = feature_store.table_location(layout.store, feature_store.DEFAULT_TABLE)
+        versions = feature_store.table_versions(spark, layout.store)
+        stored = versions[max(versions)].parts if versions else [layout.store]
         try:
-            if _current(spark, layout, "feature_store", store_inputs, [table_path], table):
+            if _current(spark, layout, "feature_store", store_inputs, stored, table):
                 statuses["feature_store"] = "skipped"
             else:
                 store_stage(spark, raw, layout)

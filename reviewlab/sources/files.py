@@ -46,10 +46,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def has_files(spark: SparkSession, path: str) -> bool:
-    """True when a table's folder holds data files, whether or not a marker says it is complete."""
+def has_parquet_files(spark: SparkSession, path: str) -> bool:
+    """True when a folder itself holds Parquet files, whether or not a marker says it is complete."""
     fs, p = fs_path(spark, path)
-    return any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
+    return fs.exists(p) and any(f.isFile() and f.getPath().getName().endswith(".parquet") for f in fs.listStatus(p))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -113,6 +113,28 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def records(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The numbered records of a folder, in order; the last one holds."""
+    fs, p = fs_path(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return {n: read_text_file(spark, f"{folder}/{n}") or "" for n in sorted(int(name) for name in names if name.isdigit())}
+
+
+def add_record(spark: SparkSession, folder: str, text: str) -> int:
+    """Add ``text`` as the next record of a folder and return its number.
+
+    It is written under another name first, so readers see either the whole record or none.
+    """
+    number = max(records(spark, folder), default=0) + 1
+    draft = f"{folder}/_{uuid.uuid4().hex}"
+    write_text_file(spark, draft, text)
+    fs, source = fs_path(spark, draft)
+    target = fs_path(spark, f"{folder}/{number}")[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise RuntimeError(f"another writer added record {number} to {folder}")
+    return number
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise an intermediate table in the shared checkpoint folder.
 

@@ -10,7 +10,7 @@ from compare import assert_same_rows
 from conftest import data_dir
 from reviewlab.operators import features as feat
 from reviewlab.operators import validation
-from reviewlab.operators.fingerprint import dataset_fingerprint
+from reviewlab.operators.fingerprint import dataset_fingerprint, row_changes
 from reviewlab.plans import jobs
 from reviewlab.sources import feature_store
 from reviewlab.sources.files import new_run_dir, write_csv
@@ -127,6 +127,45 @@ def test_feature_store_modes(spark, features):
     assert_same_rows(feature_store.load_features(spark, root, "t").collect(), features.collect(), "replace")
 
 
+def test_stopped_writes_leave_the_table_and_versions_can_be_restored(spark):
+    root = new_run_dir(spark, "test_versions")
+    feature_store.save_features(spark.range(3), root, "t")
+    failing = spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")))
+    with pytest.raises(Exception, match="stopped"):
+        feature_store.save_features(failing, root, "t")
+    assert feature_store.load_features(spark, root, "t").count() == 3
+    # A table may be replaced by what is read from it.
+    assert feature_store.save_features(feature_store.load_features(spark, root, "t").where("id > 0"), root, "t") == 2
+    feature_store.save_features(spark.range(10, 14), root, "t", "append")
+    assert [feature_store.load_features(spark, root, "t", v).count() for v in (1, 2, 3)] == [3, 2, 6]
+    assert feature_store.restore_features(spark, root, 1, "t") == 4
+    assert sorted(r.id for r in feature_store.load_features(spark, root, "t").collect()) == [0, 1, 2]
+    with pytest.raises(FileNotFoundError):
+        feature_store.load_features(spark, root, "t", 9)
+    with pytest.raises(FileNotFoundError):
+        feature_store.load_features(spark, root, "other")
+
+
+def test_changes_between_tables_are_counted_per_key(spark):
+    schema = "k long, a string, b string"
+    old = spark.createDataFrame([(1, "x", None), (2, "x", ""), (3, "x", "y"), (3, "x", "y"), (4, "x", "y"), (None, "n", "n")], schema)
+    new = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "x", "y"), (5, "x", "y"), (None, "n", "n")], schema)
+    assert tuple(row_changes(old, new, "k").first()) == (5, 1, 1, 2, 2)
+    assert tuple(row_changes(old.limit(0), new.limit(0), "k").first()) == (0, 0, 0, 0, 0)
+
+
+def test_released_versions_of_the_feature_table(spark):
+    rows = {r.version: r for r in jobs.feature_table_versions(spark, data_dir("odd")).collect()}
+    ids = {t: spark.read.parquet(f"{data_dir('odd')}/{t}.parquet").select("review_id").distinct() for t in ("hotel_reviews", "review_feed")}
+    exported, delivered = (df.count() for df in ids.values())
+    assert (rows["v1"].n_added, rows["v1"].n_removed, rows["v1"].n_changed, rows["v1"].n_same) == (exported, 0, 0, 0)
+    assert rows["v2"].n_added + rows["v2"].n_changed == delivered
+    assert rows["v3"].n_added == rows["v3"].n_removed == 0 < rows["v3"].n_changed
+    assert rows["v4"].n_rows == rows["v1"].n_rows
+    assert rows["v4"].n_removed == rows["v2"].n_added
+    assert [v for v, r in rows.items() if r.current] == ["v4"]
+
+
 def test_fingerprint_ignores_order_and_sees_every_change(spark):
     raw = jobs.stored_raw(spark, data_dir("sf0.001"))
     base = dataset_fingerprint(raw).first()
