@@ -19,6 +19,7 @@ unbalanced classes (most reviews are positive).
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,18 @@ from reviewlab.sources.files import cut_lineage
 ALPHA = 1.0
 
 
-def fit_naive_bayes(vectors: DataFrame, alpha: float = ALPHA, uniform_prior: bool = True):
-    """(per label-term log-ratio table, per-label constants) from the train copies of labelled reviews.
+@dataclass
+class NaiveBayes:
+    """A fitted classifier: ``ratios`` (sentiment, term_index, r), and per label its train rows, prior and log_denominator."""
+
+    ratios: DataFrame
+    classes: dict[str, dict]
+    alpha: float
+    n_terms: int
+
+
+def fit_naive_bayes(vectors: DataFrame, alpha: float = ALPHA, uniform_prior: bool = True) -> NaiveBayes:
+    """Fit on the train copies of labelled reviews.
 
     ``vectors`` has sentiment, n_train, term_index and weight, one row per review; reviews
     without train copies or label have no part.
@@ -43,48 +54,48 @@ def fit_naive_bayes(vectors: DataFrame, alpha: float = ALPHA, uniform_prior: boo
         F.sum(F.col("_e.weight") * F.col("n_train")).alias("s")
     )
     sums = cut_lineage(sums)
-    stats = sums.groupBy("sentiment").agg(F.sum("s").alias("S")).collect()
-    vocab = sums.agg(F.max("term_index")).collect()[0][0]
-    v = (vocab + 1) if vocab is not None else 1
+    stats = {r["sentiment"]: r["S"] for r in sums.groupBy("sentiment").agg(F.sum("s").alias("S")).collect()}
+    last = sums.agg(F.max("term_index")).collect()[0][0]
+    n_terms = 1 if last is None else last + 1
     class_rows = {
         r["sentiment"]: r["n"]
         for r in labelled.groupBy("sentiment").agg(F.sum("n_train").alias("n")).collect()
     }
     total_rows = sum(class_rows.values())
-    constants = {}
+    classes = {}
     for lab in labels.SENTIMENT_LABELS:
-        s_c = next((r["S"] for r in stats if r["sentiment"] == lab), 0.0) or 0.0
         n_c = class_rows.get(lab, 0)
-        if n_c == 0:
-            prior = float("-inf")
-        elif uniform_prior:
-            prior = 0.0
-        else:
-            prior = math.log(n_c / total_rows)
-        constants[lab] = {"prior": prior, "log_denominator": math.log(s_c + alpha * v)}
+        prior = float("-inf") if n_c == 0 else 0.0 if uniform_prior else math.log(n_c / total_rows)
+        classes[lab] = {"n_rows": n_c, "prior": prior, "log_denominator": math.log((stats.get(lab) or 0.0) + alpha * n_terms)}
     ratios = sums.select(
         "sentiment", "term_index", (F.log(F.col("s") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("r")
     )
-    return (F.broadcast(ratios) if v <= BROADCAST_TERMS else ratios), constants, alpha
+    return NaiveBayes(ratios, classes, alpha, n_terms)
+
 
+def predict(rows: DataFrame, model: NaiveBayes, key: str = "review_id") -> DataFrame:
+    """``rows`` (``key``, term_index, weight and more, one per key) with their ``predicted`` label.
 
-def predict(rows: DataFrame, model) -> DataFrame:
-    """Predicted label for rows of (key columns..., term_index, weight)."""
-    ratios, constants, alpha = model
+    Scores are rounded, so that equal vectors get equal labels however their sums were split up.
+    """
+    ratios = F.broadcast(model.ratios) if model.n_terms <= BROADCAST_TERMS else model.ratios
     keyed = rows.withColumn("_w", F.aggregate("weight", F.lit(0.0), lambda a, x: a + x))
-    entries = keyed.select("review_id", F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
+    entries = keyed.select(key, F.explode(F.arrays_zip("term_index", "weight")).alias("_e"))
     contrib = entries.join(ratios, F.col("_e.term_index") == ratios["term_index"]).select(
-        "review_id", "sentiment", (F.col("_e.weight") * F.col("r")).alias("_x")
+        key, "sentiment", (F.col("_e.weight") * F.col("r")).alias("_x")
     )
-    per_row = contrib.groupBy("review_id").agg(
+    per_row = contrib.groupBy(key).agg(
         *[F.sum(F.when(F.col("sentiment") == lab, F.col("_x"))).alias(f"_m_{lab}") for lab in labels.SENTIMENT_LABELS]
     )
-    scored = keyed.join(per_row, "review_id", "left")
+    scored = keyed.join(per_row, key, "left")
     scores = []
     for lab in labels.SENTIMENT_LABELS:
-        c = constants[lab]
-        base = F.lit(c["prior"]) + F.col("_w") * F.lit(math.log(alpha) - c["log_denominator"])
-        scores.append(F.struct((base + F.coalesce(F.col(f"_m_{lab}"), F.lit(0.0))).alias("score"), F.lit(lab).alias("label")))
+        c = model.classes[lab]
+        base = F.lit(c["prior"]) + F.col("_w") * F.lit(math.log(model.alpha) - c["log_denominator"])
+        score = base + F.coalesce(F.col(f"_m_{lab}"), F.lit(0.0))
+        # round() fails on infinite numbers, which a label without train rows has.
+        score = F.round(score, 9) if c["n_rows"] else F.lit(float("-inf"))
+        scores.append(F.struct(score.alias("score"), F.lit(lab).alias("label")))
     # Highest score wins; ties go to the label that sorts last, deterministically.
     best = F.array_max(F.array(*scores))["label"]
     return scored.withColumn("predicted", best).drop("_w", *[f"_m_{lab}" for lab in labels.SENTIMENT_LABELS])
@@ -97,6 +108,14 @@ def predict_sentiment(vectors: DataFrame, uniform_prior: bool = True) -> DataFra
     return copies(predicted, F.col("n_test"), "review_id").drop("n_test")
 
 
+def mean_recall(vectors: DataFrame, model: NaiveBayes) -> tuple[int, float]:
+    """Labelled test rows, copies included, and the mean recall over the classes that have any."""
+    tested = predict(vectors.where((F.col("n_test") > 0) & F.col("sentiment").isNotNull()), model)
+    hits = F.sum(F.when(F.col("predicted") == F.col("sentiment"), F.col("n_test")).otherwise(0))
+    rows = tested.groupBy("sentiment").agg(F.sum("n_test").alias("n"), hits.alias("hits")).collect()
+    return sum(r.n for r in rows), sum(r.hits / r.n for r in rows) / len(rows) if rows else 0.0
+
+
 def evaluation(predictions: DataFrame) -> DataFrame:
     """Confusion counts, precision, recall and F1 of each class, over rows with a true label.
 

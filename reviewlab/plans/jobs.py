@@ -10,6 +10,7 @@ inside the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 
 from reviewlab.functions import labels, text
 from reviewlab.operators import features as feat
-from reviewlab.operators import profiles, sketches, tfidf, validation
-from reviewlab.operators.classifier import evaluation, predict_sentiment
+from reviewlab.operators import outcomes, profiles, sketches, tfidf, validation
+from reviewlab.operators.classifier import evaluation, mean_recall, predict_sentiment
 from reviewlab.operators.fingerprint import dataset_fingerprint as fingerprint_of
 from reviewlab.operators.fingerprint import row_changes
 from reviewlab.operators.split import stratified_split as split_rows_by
 from reviewlab.plans import pipeline
 from reviewlab.plans.pipeline import Layout, RawSource
 from reviewlab.sources import feature_store, model_store
-from reviewlab.sources.files import cut_lineage, new_run_dir, write_csv
+from reviewlab.sources.files import add_record, cut_lineage, new_run_dir, records, shared_dir, write_csv
 from reviewlab.sources.raw_export import table_path
 from reviewlab.streaming import feed as stream_feed
 
@@ -295,17 +296,30 @@ def tfidf_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vectorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row with its split and sparse TF-IDF vector."""
-    layout = layout_for(spark, "vectorize")
-    pipeline.store_stage(spark, raw_source(data_dir), layout)
-    stored = feature_store.load_features(spark, layout.store)
-    return pipeline.vectorize_stage(spark, stored, layout).rows
+    return _vectorized(spark, data_dir, "vectorize")[1].rows
 
 
 def _vectorized(spark: SparkSession, data_dir: str, job: str):
     layout = layout_for(spark, job)
     pipeline.store_stage(spark, raw_source(data_dir), layout)
     stored = feature_store.load_features(spark, layout.store)
-    return layout, pipeline.vectorize_stage(spark, stored, layout)
+    result = pipeline.vectorize_stage(spark, stored, layout)
+    model_store.activate(spark, layout.models, "v1")
+    if not _known_model(spark, data_dir):
+        add_record(spark, _model_registry(spark, data_dir), layout.root)
+    return layout, result
+
+
+def _model_registry(spark: SparkSession, data_dir: str) -> str:
+    """Where the models fitted on this export, with its files as they are now, are recorded."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, RAW_TABLE)).select("path", "length", "modificationTime")
+    state = hashlib.md5(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()
+    return f"{shared_dir(spark)}/reviewlab/models-of-exports/{state}"
+
+
+def _known_model(spark: SparkSession, data_dir: str) -> Layout | None:
+    known = records(spark, _model_registry(spark, data_dir))
+    return Layout(known[max(known)]) if known else None
 
 
 def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,25 +462,84 @@ def stream_validation_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_feed.validation_counters(spark, _feed(spark, data_dir), table, ckpt)
 
 
+def _export_model(spark: SparkSession, data_dir: str, classifier: bool = False) -> tuple[Layout, model_store.SavedModel]:
+    """The model of this export: the saved one, or a new fit when there is none for the export's present files.
+
+    With ``classifier`` the model has one; it is fitted on the stored vectors when first asked for.
+    """
+    layout = _known_model(spark, data_dir) or _vectorized(spark, data_dir, "export_model")[0]
+    model = model_store.load_model(spark, layout.models)
+    if classifier and not model.classifier:
+        pipeline.train_classifier_stage(spark, layout)
+        model = model_store.load_model(spark, layout.models)
+    return layout, model
+
+
 def score_incoming_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors of every delivery under the model saved by the vectorize stage."""
-    layout, _ = _vectorized(spark, data_dir, "score_feed")
-    saved = model_store.load_model(spark, layout.models, "v1")
-    table, ckpt = _stream_paths(layout, "scored_deliveries")
+    """Vectors of every delivery under the saved model of the export."""
+    _, saved = _export_model(spark, data_dir)
+    table, ckpt = _stream_paths(layout_for(spark, "score_feed"), "scored_deliveries")
     return stream_feed.score_incoming(
         spark, _feed(spark, data_dir), saved.vocabulary, saved.params, table, ckpt
     )
 
 
 def feed_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout, _ = _vectorized(spark, data_dir, "feed_coverage")
-    saved = model_store.load_model(spark, layout.models, "v1")
-    table, ckpt = _stream_paths(layout, "coverage_parts")
+    _, saved = _export_model(spark, data_dir)
+    table, ckpt = _stream_paths(layout_for(spark, "feed_coverage"), "coverage_parts")
     return stream_feed.vocabulary_coverage(
         spark, _feed(spark, data_dir), saved.vocabulary, saved.params, table, ckpt
     )
 
 
+def classify_incoming_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sentiment of every delivery, appended to a table as the feed is read."""
+    _, saved = _export_model(spark, data_dir, classifier=True)
+    return stream_feed.classify_incoming(spark, _feed(spark, data_dir), saved, *_stream_paths(layout_for(spark, "classify_feed"), "predictions"))
+
+
+def stream_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each arrival day's predicted sentiment is from the balance that the classifier was trained on."""
+    _, saved = _export_model(spark, data_dir, classifier=True)
+    return stream_feed.score_drift(spark, _feed(spark, data_dir), saved, *_stream_paths(layout_for(spark, "score_drift"), "drift_parts"))
+
+
+def _feed_and_corrections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(spark.read.parquet(table_path(data_dir, name)) for name in (FEED_TABLE, CORRECTIONS_TABLE))
+
+
+def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered review's prediction next to the label of its last corrected score."""
+    return outcomes.prediction_outcomes(classify_incoming_reviews(spark, data_dir), *_feed_and_corrections(spark, data_dir))
+
+
+def retrain_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a second model on the export and the delivered reviews; the one with the better recall becomes active.
+
+    Both are measured on the export's test rows, which neither was fitted on.
+    """
+    first, _ = _export_model(spark, data_dir, classifier=True)
+    layout = layout_for(spark, "retrain")
+    model_store.copy_model(spark, first.models, layout.models, "v1")
+    feed, corrections = _feed_and_corrections(spark, data_dir)
+    texts = stream_feed.featurize_deliveries(feed.select(*stream_feed.FEED_COLUMNS)).select("delivery_id", "clean_review")
+    labelled = outcomes.review_outcomes(feed, corrections).join(texts, "delivery_id")
+    delivered = labelled.select("review_id", "clean_review", F.col("outcome").alias("sentiment"), F.lit(1).cast("long").alias("n_train"), F.lit(0).cast("long").alias("n_test"))
+    exported = pipeline.split_reviews(features_of(spark, data_dir))
+    pipeline.vectorize_reviews(spark, cut_lineage(exported.unionByName(delivered)), layout, version="v2")
+    pipeline.train_classifier_stage(spark, layout, "v2")
+
+    found = []
+    for version, place in (("v1", first), ("v2", layout)):
+        model = model_store.load_model(spark, layout.models, version)
+        n, recall = mean_recall(pipeline.saved_vectors(spark, place, version), model.classifier)
+        found.append((version, model.metadata["n_train"], model.metadata["vocabulary_size"], n, recall))
+    best = max(found, key=lambda row: row[-1])[0]
+    model_store.activate(spark, layout.models, best)
+    schema = "model_version string, train_rows long, vocabulary_size long, test_rows long, mean_recall double, active boolean"
+    return spark.createDataFrame([(*row, row[0] == best) for row in found], schema)
+
+
 def _store_with_feed(spark: SparkSession, data_dir: str, job: str) -> Layout:
     layout = layout_for(spark, job)
     pipeline.store_stage(spark, raw_source(data_dir), layout)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewlab.operators import features as feat
 from reviewlab.operators import tfidf, validation
+from reviewlab.operators.classifier import NaiveBayes, fit_naive_bayes
 from reviewlab.operators.copies import copies
 from reviewlab.operators.fingerprint import dataset_fingerprint, fingerprint_value
 from reviewlab.operators.split import stratified_split
@@ -205,7 +206,20 @@ def vectorize_stage(
     save_test: bool = False,
 ) -> VectorizeResult:
     """Split, fit TF-IDF on train only, save train table and model, weigh every row."""
-    reviews = split_reviews(features, test_size, seed)
+    return vectorize_reviews(spark, split_reviews(features, test_size, seed), layout, params, test_size, seed, version, save_test)
+
+
+def vectorize_reviews(
+    spark: SparkSession,
+    reviews: DataFrame,
+    layout: Layout,
+    params: tfidf.TfidfParams = tfidf.TfidfParams(),
+    test_size: float = 0.2,
+    seed: int = 42,
+    version: str = "v1",
+    save_test: bool = False,
+) -> VectorizeResult:
+    """``vectorize_stage`` for reviews that are split already (see ``split_reviews``)."""
     counts = reviews.agg(F.sum("n_train").alias("tr"), F.sum("n_test").alias("te")).collect()[0]
     n_train, n_test = int(counts["tr"] or 0), int(counts["te"] or 0)
 
@@ -235,6 +249,18 @@ def vectorize_stage(
     return VectorizeResult(rows, vectors, saved.vocabulary, reviews, n_train, n_test, size, location, params)
 
 
+def saved_vectors(spark: SparkSession, layout: Layout, version: str = "v1") -> DataFrame:
+    """The vectors that the vectorize stage stored, one row per review."""
+    return spark.read.parquet(f"{layout.processed}/vectors_{version}")
+
+
+def train_classifier_stage(spark: SparkSession, layout: Layout, version: str = "v1") -> NaiveBayes:
+    """Fit the sentiment classifier on the stored train vectors and save it with their model."""
+    model = fit_naive_bayes(saved_vectors(spark, layout, version))
+    model_store.save_classifier(spark, layout.models, version, model)
+    return model
+
+
 # ---------------------------------------------------------------- all stages
 
 STAGES = ("build_features", "validate", "feature_store", "vectorize")

@@ -1,10 +1,11 @@
-"""Saved TF-IDF models: a vocabulary table and a one-row metadata table.
+"""Saved models: vocabulary, idf and classifier of one fit, kept together as a version.
 
 Layout under the model root: ``tfidf/<version>/vocabulary`` (term,
-term_index, df, cf, idf) and ``tfidf/<version>/metadata`` (settings, the
+term_index, df, cf, idf), ``tfidf/<version>/metadata`` (settings, the
 number of train rows and the fingerprint of the train split the model was
-fitted on). Both are Parquet, so a model can be read by any executor and
-applied without refitting.
+fitted on) and, once a classifier was fitted on its vectors,
+``tfidf/<version>/classifier``. All are Parquet, so a model can be read by any
+executor and applied without refitting. ``active`` records which version scoring uses.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reviewlab.operators.classifier import NaiveBayes
 from reviewlab.operators.tfidf import EmptyVocabularyError, TfidfParams
+from reviewlab.sources.files import add_record, is_complete, records
 
 METADATA_SCHEMA = T.StructType(
     [
@@ -35,10 +38,14 @@ METADATA_SCHEMA = T.StructType(
 )
 
 
+CLASSES_SCHEMA = "sentiment string, n_rows long, prior double, log_denominator double, alpha double, n_terms long"
+
+
 @dataclass
 class SavedModel:
     vocabulary: DataFrame
     metadata: dict
+    classifier: NaiveBayes | None = None
 
     @property
     def params(self) -> TfidfParams:
@@ -90,8 +97,45 @@ def save_model(
     return location
 
 
-def load_model(spark: SparkSession, model_root: str, version: str) -> SavedModel:
+def save_classifier(spark: SparkSession, model_root: str, version: str, model: NaiveBayes) -> None:
+    """Add the classifier that was fitted on a saved model's vectors to that version."""
+    location = f"{model_location(model_root, version)}/classifier"
+    model.ratios.write.mode("overwrite").parquet(f"{location}/ratios")
+    rows = [(name, c["n_rows"], c["prior"], c["log_denominator"], model.alpha, model.n_terms) for name, c in model.classes.items()]
+    # Written last: the classifier counts as saved once this table is complete.
+    spark.createDataFrame(rows, CLASSES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{location}/classes")
+
+
+def _load_classifier(spark: SparkSession, location: str) -> NaiveBayes | None:
+    if not is_complete(spark, f"{location}/classes"):
+        return None
+    rows = spark.read.parquet(f"{location}/classes").collect()
+    classes = {r.sentiment: {"n_rows": r.n_rows, "prior": r.prior, "log_denominator": r.log_denominator} for r in rows}
+    return NaiveBayes(spark.read.parquet(f"{location}/ratios"), classes, rows[0].alpha, rows[0].n_terms)
+
+
+def activate(spark: SparkSession, model_root: str, version: str) -> None:
+    """Make a saved version the one that scoring loads."""
+    add_record(spark, f"{model_root}/active", version)
+
+
+def active_version(spark: SparkSession, model_root: str) -> str | None:
+    return next(reversed(records(spark, f"{model_root}/active").values()), None)
+
+
+def load_model(spark: SparkSession, model_root: str, version: str | None = None) -> SavedModel:
+    """A saved version, or the active one."""
+    version = version or active_version(spark, model_root)
+    if version is None:
+        raise FileNotFoundError(f"no active model in {model_root}")
     location = model_location(model_root, version)
     vocabulary = spark.read.parquet(f"{location}/vocabulary")
     metadata = spark.read.parquet(f"{location}/metadata").collect()[0].asDict()
-    return SavedModel(vocabulary, metadata)
+    return SavedModel(vocabulary, metadata, _load_classifier(spark, f"{location}/classifier"))
+
+
+def copy_model(spark: SparkSession, from_root: str, to_root: str, version: str) -> None:
+    """Write a saved version's tables, classifier included, under another model root."""
+    source, target = model_location(from_root, version), model_location(to_root, version)
+    for name in ("vocabulary", "classifier/ratios", "classifier/classes", "metadata"):
+        spark.read.parquet(f"{source}/{name}").write.parquet(f"{target}/{name}")
