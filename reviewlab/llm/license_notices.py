@@ -3,7 +3,8 @@
 Every pair of neighbouring words in a text is joined to the places where license
 templates hold the same pair. Text position minus template position is the pair's
 diagonal: a notice piles its pairs up on one, and words put in or left out shift the rest
-to a neighbouring one. Diagonals that lie close are merged and their cover is checked.
+to a neighbouring one. Diagonals that lie close are merged, and their pairs are verified: they
+must stand in the template's order, and a pair is only left out where words were changed.
 """
 
 from __future__ import annotations
@@ -52,6 +53,24 @@ def _templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "pair string, place int, template int, pairs int, label string, exact boolean").withColumn("hash", F.xxhash64("pair"))
 
 
+def _in_order(pairs: Column, start: Column) -> Column:
+    """How many of the ``pairs`` (place in the template, diagonal) follow the template through the text.
+
+    Neighbouring pairs share a word, so they lie on one diagonal. The diagonal may only
+    change over at least one missing pair, and the text must move on with the template.
+    Of pairs with the same place the one nearest to the diagonal ``start`` is tried first.
+    """
+    ordered = F.array_sort(F.transform(pairs, lambda p: F.struct(p["place"].alias("place"), F.abs(p["on"] - start).alias("off"), p["on"].alias("on"))))
+    first = F.struct(F.lit(-9).alias("place"), F.lit(0).alias("on"), F.lit(0).alias("n"))
+
+    def follow(last: Column, pair: Column) -> Column:
+        step, turn = pair["place"] - last["place"], pair["on"] - last["on"]
+        follows = (last["n"] == 0) | ((step > 0) & ((turn == 0) | ((step > 1) & (step + turn > 0))))
+        return F.when(follows, F.struct(pair["place"].alias("place"), pair["on"].alias("on"), (last["n"] + 1).alias("n"))).otherwise(last)
+
+    return F.aggregate(ordered, first, follow)["n"]
+
+
 def license_notices(docs: DataFrame, cover: float = COVER, shift: int = SHIFT) -> DataFrame:
     """Count complete license phrases and label texts that hold a license notice.
 
@@ -59,7 +78,7 @@ def license_notices(docs: DataFrame, cover: float = COVER, shift: int = SHIFT) -
     last_word (their smallest and largest first word, from 0, else null), base_labels,
     labels (with those of notices of which at least ``cover`` is found), both distinct,
     sorted and joined by commas, and score, the best cover of any template from 0 to 1.
-    A row for each row of ``docs``; null text counts as empty.
+    A row for each row of ``docs``, repeated ones included; null text counts as empty, and further columns are ignored.
     """
     words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), license_words(F.col("text")).alias("words"))
     following = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
@@ -70,7 +89,7 @@ def license_notices(docs: DataFrame, cover: float = COVER, shift: int = SHIFT) -
     own = ["doc_id", "row", "n_words"]
     diagonals = hits.groupBy(*own, "template", "pairs", "label", "exact", (F.col("at") - F.col("place")).alias("start")).agg(F.collect_set("place").alias("places"))
     near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-shift, shift)
-    merged = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))) / F.col("pairs")
+    merged = _in_order(F.flatten(F.collect_list(F.transform("places", lambda place: F.struct(place.alias("place"), F.col("start").alias("on")))).over(near)), F.col("start")) / F.col("pairs")
     share = F.when(F.col("exact"), (F.size("places") == F.col("pairs")).cast("double")).otherwise(merged)
     found = diagonals.withColumn("share", F.when(F.col("template").isNotNull(), share))
     phrase = F.col("exact") & (F.col("share") == 1)

@@ -73,21 +73,34 @@ def _best(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays([pa.array(of[row]), pa.array(ids[col]), pa.array(scores[row, col])], names=["query_id", "vec_id", "score"])
 
 
+def _met(shards: DataFrame, asked: DataFrame) -> DataFrame:
+    """Every shard of vectors next to every tile of queries of equal length.
+
+    Shards are dealt out over all tasks, and each tile of the stated queries is copied to every
+    task, so the products are spread however alike the vectors' lengths are.
+    """
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.col("dims").cast("long") * tasks
+    # The shard's partition and its place there: the id alone repeats in every partition.
+    place = F.spark_partition_id() + F.monotonically_increasing_id() % 2**33
+    shards = shards.withColumn("slot", slot + place % tasks)
+    asked = asked.withColumn("slot", F.explode(F.sequence(slot, slot + tasks - 1)))
+    asked = asked.select("slot", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    # A stated number keeps adaptive execution from merging partitions that are small but take long.
+    return shards.repartition(tasks, "slot").join(asked.repartition(tasks, "slot"), "slot").drop("slot")
+
+
 def top_matches(queries: DataFrame, rows: DataFrame, top: int = TOP) -> DataFrame:
     """For every query, the ``top`` rows with the highest inner product, the query's own id left out.
 
     Both tables have ``id`` and ``vector`` (whole numbers). Returns query_id, rank from 1,
     vec_id and score; ties go to the smaller id. Null vectors take no part, and vectors of
-    different lengths are not compared; a query with fewer candidates gets all of them.
+    different lengths are not compared; a query with fewer candidates gets all of them, and
+    an empty table gives no rows. Ids are expected once; further columns are ignored.
     Each matrix product leaves ``top`` rows per query, and lists are merged ``FAN_IN`` at
     a time, so no task gathers all lists of a query.
     """
-    pack = partial(_tiles, rows=TILE_ROWS)
-    shards = rows.filter("vector is not null").select("id", "vector").mapInArrow(pack, _TILE)
-    asked = queries.filter("vector is not null").select("id", "vector").mapInArrow(pack, _TILE)
-    asked = asked.select(F.col("dims").alias("query_dims"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    # Rows here are matrices: every tile of the stated queries meets every shard once.
-    met = shards.crossJoin(asked).filter("dims = query_dims").drop("query_dims")
+    met = _met(*(df.filter("vector is not null").select("id", "vector").mapInArrow(partial(_tiles, rows=TILE_ROWS), _TILE) for df in (rows, queries)))
     found = met.mapInArrow(partial(_best, top=top), "query_id long, vec_id long, score long")
     entry = F.struct((-F.col("score")).alias("cost"), "vec_id")
     merged = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, top).alias("best")

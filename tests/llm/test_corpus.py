@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import tiktoken
@@ -82,6 +83,20 @@ def test_top_matches(spark):
     assert sorted(got) == sorted(want)
 
 
+def test_products_are_spread_over_tasks(spark):
+    vectors = spark.range(3000).select("id", F.array(F.col("id") % 7, F.col("id") % 11).alias("vector")).repartition(40)
+    shards = vectors.mapInArrow(partial(top_matches._tiles, rows=50), top_matches._TILE)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        met = top_matches._met(shards, shards.filter("true")).withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    n = shards.count()
+    assert sum(r["count"] for r in met) == n * n
+    assert len(met) >= 4
+    assert max(r["count"] for r in met) <= n * n / 2
+
+
 def test_token_ids_match_tiktoken(docs, texts, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     ranks = {token: rank for rank, token in enumerate(byte_bpe.read_ranks(path))}
@@ -114,6 +129,31 @@ def test_license_phrases_and_notices(spark, docs, no_docs):
     assert license_notices.license_notices(no_docs).count() == 0
 
 
+def test_base_columns_of_licenses_equal_brute_force(spark):
+    pick = random.Random(8)
+    parts = "mit License apache license, cc by GNU general public the é x9 - license".split(" ")
+    made = [(k, " ".join(pick.choice(parts) for _ in range(pick.randrange(60)))) for k in range(200)]
+    got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in license_notices.license_notices(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    for doc_id, text in made:
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        hits = [(k, label) for phrase, label in license_notices.PHRASES.items() for k in range(len(own)) if own[k : k + len(phrase.split())] == phrase.split()]
+        places = [k for k, _ in hits]
+        assert got[doc_id] == (len(own), len(hits), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in hits})))
+
+
+def test_scattered_word_pairs_are_no_notice(spark):
+    grant = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"
+    own = grant.split()
+    rows = [
+        (1, "We keep all rights. Some rights reserved here"),
+        (2, " ".join([*own[:9], "or", "company", *own[9:]])),
+        (3, " ".join([*own[10:], *own[:10]])),
+        (4, " ".join([*own[:6], "cost", *own[7:]])),
+    ]
+    got = {r.doc_id: r.labels for r in license_notices.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "", 2: "mit", 3: "", 4: "mit"}
+
+
 def test_short_rights_notice(spark):
     rows = [(1, "(c) The Authors. All rights reserved."), (2, "All rights of way are reserved."), (3, "all rights")]
     got = {r.doc_id: (r.labels, r.base_labels, r.n_base) for r in license_notices.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
