@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlab.llm import strings
-from reviewlab.llm.tables import documents, saved
+from reviewlab.llm.tables import documents, saved, with_columns_of
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -185,7 +185,8 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc`` (the whole row), n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, the two distances, base_failed (fewer than 50 words, or more than half
     of them in repeated three-word windows) and kept. Null text has no words and fails; a
-    null language is a language of its own. The references hold a row per language.
+    null language is a language of its own. The references hold a row per language. Rows that
+    repeat count each time and stay; an empty table gives no rows.
     """
     counts = docs.select("text", "lang").mapInArrow(_profile_rows, "lang string, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
     profile = F.transform(F.array_sort(F.collect_list(F.struct("place", "n"))), lambda x: x["n"]).alias("reference")
@@ -195,9 +196,9 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     measured = measured.groupBy("lang", "length", "distance").agg(F.sum("n").alias("n"))
     references = saved(references.join(_usual_distances(measured), F.col("of").eqNullSafe(F.col("known")), "left").drop("known"), "language-distances")
     whole = docs.select(F.struct("*").alias("doc"), "text", "lang").join(references, same, "left").drop("of", "lang")
-    kind = whole.schema["doc"].dataType.simpleString()
     longs = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    return whole.mapInArrow(_judged, f"doc {kind}, {longs}, character_distance double, word_distance double, base_failed boolean, kept boolean")
+    measures = f"{longs}, character_distance double, word_distance double, base_failed boolean, kept boolean"
+    return whole.mapInArrow(_judged, with_columns_of(whole, "doc", measures))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
