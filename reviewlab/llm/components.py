@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlab.llm.tables import saved
+from reviewlab.llm.tables import joined_apart, saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = saved(_downward(edges), "component-edges")
     state = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        edges = _downward(_linked_to_least(both, "b > a"))
-        edges = saved(_downward(_linked_to_least(edges, "true").union(_least(edges))), "component-edges")
+        edges = saved(edges.union(edges.select("b", "a")), "component-edges")
+        edges = saved(_downward(_linked_to_least(edges, "b > a")), "component-edges")
+        edges = saved(_downward(_linked_to_least(edges, "true").union(_least(edges).drop("degree"))), "component-edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
@@ -34,9 +34,9 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _least(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("degree"))
 
 
 def _linked_to_least(edges: DataFrame, which: str) -> DataFrame:
     """Link the neighbours ``b`` of each node ``a`` that pass ``which`` to the node's smallest."""
-    return edges.join(_least(edges), "a").filter(which).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return joined_apart(edges, _least(edges), ["a"], "degree").filter(which).select(F.col("b").alias("a"), F.col("least").alias("b"))

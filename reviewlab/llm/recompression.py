@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reviewlab.llm import strings
 from reviewlab.llm.suffix_buckets import covered
-from reviewlab.llm.tables import documents, row_key, saved
+from reviewlab.llm.tables import documents, joined_apart, row_key, saved, with_columns_of
 
 WORDS = 50
 PIECE = 8
@@ -162,9 +162,9 @@ def _settled(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Open are the earliest copies of each cell whose key also stands for different words.
     """
-    spans = cells.groupBy("key", "span").agg(F.min("earliest").alias("least"))
+    spans = saved(cells.groupBy("key", "span").agg(F.min("earliest").alias("least"), F.count("*").alias("copies")), "passage-spans")
     kinds = spans.groupBy("key").agg(F.count("*").alias("kinds"))
-    known = cells.join(spans, ["key", "span"]).join(kinds, "key")
+    known = joined_apart(cells, joined_apart(spans, kinds, ["key"], "kinds"), ["key", "span"], "copies")
     return known.filter("earliest > least").select("row", "lo", "n"), known.filter("earliest = least and kinds > 1").select("row", "at", "lo", "n")
 
 
@@ -178,8 +178,8 @@ def repeated_windows(texts: DataFrame, length: int = WORDS) -> DataFrame:
     ``texts`` has ``row``, ``earliest`` and ``text``; ``length`` is at least 30 words.
     """
     cells = saved(texts.withColumn("at", F.lit(0)).mapInArrow(partial(_text_cells, length=length), _CELLS), "passage-cells")
-    shared = cells.groupBy("key").agg(F.min("earliest").alias("a"), F.max("earliest").alias("b")).filter("a < b").select("key")
-    cells = saved(cells.join(shared, "key"), "shared-passage-cells")
+    shared = cells.groupBy("key").agg(F.min("earliest").alias("a"), F.max("earliest").alias("b"), F.count("*").alias("n_key")).filter("a < b")
+    cells = saved(joined_apart(cells, shared.select("key", "n_key"), ["key"], "n_key").drop("n_key"), "shared-passage-cells")
     repeated, left = _settled(cells)
     slices = texts.join(_ranges(left, "row"), "row").mapInArrow(partial(_slices, length=length), "row long, earliest long, at int, words binary")
     slices = saved(slices, "passage-slices")
@@ -223,7 +223,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WORDS) -> DataFrame:
     keyed = docs.select(rest.alias("doc"), "text", row_key().alias("row"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("earliest"))
     ranges = _ranges(repeated_windows(keyed.select("row", "earliest", "text"), length), "row")
     joined = keyed.join(ranges, "row", "left").select("doc", "text", "open")
-    return joined.mapInArrow(partial(_without, length=length), f"doc {joined.schema['doc'].dataType.simpleString()}, kept string, n_words long, n_removed long")
+    return joined.mapInArrow(partial(_without, length=length), with_columns_of(joined, "doc", "kept string, n_words long, n_removed long"))
 
 
 def repeated_passages_digest(spark: SparkSession, data_dir: str) -> DataFrame:
