@@ -165,6 +165,11 @@ def fit_vocabulary(train_terms: DataFrame, n_train: int, params: TfidfParams = T
         F.sum("n_train").cast("long").alias("df"),
         F.sum(F.col("tf") * F.col("n_train")).cast("long").alias("cf"),
     )
+    return choose_terms(stats, n_train, params)
+
+
+def choose_terms(stats: DataFrame, n_train: int, params: TfidfParams = TfidfParams()) -> DataFrame:
+    """The vocabulary of terms whose ``df`` and ``cf`` over ``n_train`` rows are known."""
     kept = (
         stats.where(F.col("df") >= params.min_df)
         .orderBy(F.col("cf").desc(), F.col("term").asc())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewlab.functions import labels, text
 from reviewlab.operators import features as feat
-from reviewlab.operators import outcomes, profiles, sketches, tfidf, validation
+from reviewlab.operators import folds, outcomes, profiles, similar, sketches, tfidf, validation
 from reviewlab.operators.classifier import evaluation, mean_recall, predict_sentiment
 from reviewlab.operators.fingerprint import dataset_fingerprint as fingerprint_of
 from reviewlab.operators.fingerprint import row_changes
@@ -540,6 +540,45 @@ def retrain_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(*row, row[0] == best) for row in found], schema)
 
 
+def review_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which score and label every delivered review had from when to when."""
+    return outcomes.score_history(*_feed_and_corrections(spark, data_dir))
+
+
+def match_earlier_complaints(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Is a complaint known? The most similar negative reviews that the hotel had before each new one."""
+    layout, _ = _export_model(spark, data_dir)
+    feed = spark.read.parquet(table_path(data_dir, FEED_TABLE))
+    firsts = stream_feed.first_delivery_rows(feed).where(labels.sentiment_label("Reviewer_Score") == labels.NEGATIVE)
+    vectors = score_incoming_reviews(spark, data_dir).select("delivery_id", "term_index", "weight")
+    new = firsts.select("delivery_id", "review_id", "Hotel_Name").join(vectors, "delivery_id").drop("delivery_id")
+    hotels = stored_raw(spark, data_dir).groupBy("review_id").agg(F.min("Hotel_Name").alias("Hotel_Name"))
+    earlier = pipeline.saved_vectors(spark, layout).where(F.col("sentiment") == labels.NEGATIVE).join(hotels, "review_id")
+    return similar.most_similar(cut_lineage(new), cut_lineage(earlier.select(*new.columns)), "Hotel_Name", k)
+
+
+def find_mislabelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose score contradicts their text, judged by models that have not seen them."""
+    rows = feat.model_input(features_of(spark, data_dir)).where("sentiment is not null")
+    once = rows.groupBy("review_id").agg(F.min(F.struct("sentiment", "clean_review")).alias("_row"))
+    return folds.out_of_fold_predictions(once.select("review_id", "_row.*"))
+
+
+def tune_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the classifier's text settings by cross-validation on the train rows, then fit and save the best."""
+    reviews = pipeline.split_reviews(features_of(spark, data_dir)).where("sentiment is not null and n_train > 0")
+    reviews = reviews.withColumn("n_test", F.lit(0).cast("long"))
+    settings = [tfidf.TfidfParams(ngram_max=n, max_features=most) for n in (1, 2) for most in (5_000, 20_000)]
+    found = folds.compare_settings(reviews.withColumnRenamed("n_train", "n"), settings)
+    layout = layout_for(spark, "tune")
+    pipeline.vectorize_reviews(spark, reviews, layout, next(row["params"] for row in found if row["chosen"]))
+    pipeline.train_classifier_stage(spark, layout)
+    model_store.activate(spark, layout.models, "v1")
+    columns = ["fold", "n_fit", "n_judged", "vocabulary_size", "mean_recall", "chosen"]
+    schema = "max_ngram int, max_features int, fold int, n_fit long, n_judged long, vocabulary_size long, mean_recall double, chosen boolean"
+    return spark.createDataFrame([(row["params"].ngram_max, row["params"].max_features, *[row[c] for c in columns]) for row in found], schema)
+
+
 def _store_with_feed(spark: SparkSession, data_dir: str, job: str) -> Layout:
     layout = layout_for(spark, job)
     pipeline.store_stage(spark, raw_source(data_dir), layout)

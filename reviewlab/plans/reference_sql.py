@@ -1,8 +1,8 @@
 """DuckDB statements of what the jobs in ``reviewlab.plans.jobs`` return.
 
 They are the executable specification the jobs are tested against: each
-statement reads the tables ``hotel_reviews``, ``review_feed`` and
-``feature_contracts`` as views and returns the rows of the job of the same
+statement reads the tables ``hotel_reviews``, ``review_feed``, ``score_corrections``
+and ``feature_contracts`` as views and returns the rows of the job of the same
 name. They state the rules directly (whole-stratum windows, per-row term
 lists) rather than the way the Spark jobs distribute the work.
 
@@ -493,6 +493,32 @@ SELECT * FROM features
 UNION ALL
 SELECT * FROM feed_features"""
 
+REVIEW_SCORE_HISTORY_SQL = f"""WITH {FIRST_DELIVERIES_CTE},
+scores AS (
+    SELECT review_id, received_at AS valid_from, false AS is_correction, NULL::TIMESTAMP AS corrected_at,
+        NULL::BIGINT AS correction_id, Reviewer_Score AS score
+    FROM first_deliveries
+    UNION ALL
+    SELECT c.review_id, greatest(c.corrected_at, f.received_at), true, c.corrected_at, c.correction_id, c.Reviewer_Score
+    FROM score_corrections c JOIN first_deliveries f USING (review_id)
+),
+moments AS (
+    SELECT review_id, valid_from, CASE WHEN {_isnan('score')} THEN NULL ELSE score END AS score
+    FROM scores
+    QUALIFY row_number() OVER (
+        PARTITION BY review_id, valid_from
+        ORDER BY is_correction DESC, corrected_at DESC NULLS LAST, correction_id DESC NULLS LAST
+    ) = 1
+),
+changes AS (
+    SELECT * FROM moments
+    WINDOW w AS (PARTITION BY review_id ORDER BY valid_from)
+    QUALIFY row_number() OVER w = 1 OR score IS DISTINCT FROM lag(score) OVER w
+)
+SELECT review_id, valid_from, lead(valid_from) OVER (PARTITION BY review_id ORDER BY valid_from) AS valid_to,
+    score AS Reviewer_Score, {_label('score')} AS sentiment
+FROM changes"""
+
 
 def all_queries() -> dict[str, str]:
     """Statement per job name: every ``<NAME>_SQL`` constant of this module."""

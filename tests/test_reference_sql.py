@@ -14,7 +14,7 @@ from compare import assert_same_rows
 from conftest import data_dir
 from reviewlab.plans import jobs, reference_sql
 
-TABLES = ("hotel_reviews", "review_feed", "feature_contracts")
+TABLES = ("hotel_reviews", "review_feed", "score_corrections", "feature_contracts")
 STATEMENTS = reference_sql.all_queries()
 
 # The odd copy of the tables (nulls, repeated rows and keys) for the jobs
@@ -34,6 +34,7 @@ ODD_JOBS = (
     "tfidf_train",
     "stream_dedup_feed",
     "stream_late_rows",
+    "review_score_history",
 )
 
 
@@ -59,7 +60,7 @@ def test_job_matches_statement_on_odd_rows(spark, name):
 
 
 # The sf0.01 feed holds a NaN score, which the smaller tables lack.
-@pytest.mark.parametrize("name", ["stream_class_counts_hourly", "stream_incoming_features", "check_score_range"])
+@pytest.mark.parametrize("name", ["stream_class_counts_hourly", "stream_incoming_features", "check_score_range", "review_score_history"])
 def test_job_matches_statement_with_nan_scores(spark, name):
     folder = data_dir("sf0.01")
     result = getattr(jobs, name)(spark, folder)
