@@ -91,7 +91,7 @@ def save_features(
         )
     part = f"{table_location(store_root, table)}/rows/{uuid.uuid4().hex}"
     observation = Observation(f"rows_written_{table}")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(part)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.option("compression", "zstd").parquet(part)
     kept = current.parts if current and mode == "append" else []
     _release(spark, store_root, table, Version([*kept, part], json.loads(df.schema.json())))
     return int(observation.get["rows"])
