@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
-from reviewlab.operators import tfidf
+from reviewlab.operators import classifier, tfidf
 
 PARAMS = tfidf.TfidfParams(min_df=2)
 
@@ -49,3 +49,13 @@ def test_coverage_equals_joined_one(reviews, vocabulary, monkeypatch):
     rows = tfidf.covered_terms(reviews, vocabulary, ("review_id",), "review_id", PARAMS).collect()
     monkeypatch.setattr(tfidf, "BROADCAST_TERMS", 0)
     assert_same_rows(rows, tfidf.covered_terms(reviews, vocabulary, ("review_id",), "review_id", PARAMS).collect(), "coverage")
+
+
+def test_predictions_equal_joined_ones(reviews, vocabulary, monkeypatch):
+    vectors = tfidf.vectorized(reviews, vocabulary, ("review_id", "sentiment", "n_train"), params=PARAMS).cache()
+    model = classifier.fit_naive_bayes(vectors.where("sentiment != 'NEUTRAL'"))
+    made = classifier.predict(vectors, model)
+    assert "Join" not in _plan(made)
+    rows = made.select("review_id", "predicted").collect()
+    monkeypatch.setattr(classifier, "BROADCAST_TERMS", 0)
+    assert_same_rows(rows, classifier.predict(vectors, model).select("review_id", "predicted").collect(), "predictions")
