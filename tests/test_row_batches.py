@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
-from reviewlab.operators import classifier, tfidf
+from reviewlab.operators import classifier, similar, tfidf
 
 PARAMS = tfidf.TfidfParams(min_df=2)
 
@@ -59,3 +59,11 @@ def test_predictions_equal_joined_ones(reviews, vocabulary, monkeypatch):
     rows = made.select("review_id", "predicted").collect()
     monkeypatch.setattr(classifier, "BROADCAST_TERMS", 0)
     assert_same_rows(rows, classifier.predict(vectors, model).select("review_id", "predicted").collect(), "predictions")
+
+
+def test_similar_reviews_are_found_across_tiles(reviews, vocabulary, spark):
+    vectors = tfidf.vectorized(reviews, vocabulary, ("review_id",), params=PARAMS).withColumn("hotel", F.lit("A")).cache()
+    earlier = spark.createDataFrame(vectors.collect(), vectors.schema)
+    whole = similar.most_similar(vectors, earlier, "hotel").collect()
+    tiled = similar.most_similar(vectors, earlier, "hotel", block=3)
+    assert_same_rows(tiled.collect(), whole, "tiles")
