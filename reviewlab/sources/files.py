@@ -23,6 +23,10 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    # Compressed files are read whole, so each one stays small.
+    "maxRecordsPerFile": "100000",
 }
 
 
