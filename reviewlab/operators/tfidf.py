@@ -185,6 +185,25 @@ def term_counts(
     return map_batches(docs.select(key, *carry, text_col), (key, *carry), "term string, ngram int, tf int", count)
 
 
+def fit_on_reviews(reviews: DataFrame, n_train: int, params: TfidfParams = TfidfParams()) -> DataFrame:
+    """The vocabulary of ``fit_vocabulary``, from rows with a ``clean_review`` that stand for ``n_train`` train rows each.
+
+    Terms are summed within each batch of rows, so that no count of a single row leaves it.
+    """
+
+    def count(batch: pa.RecordBatch) -> tuple:
+        owner, terms = batch_terms(batch.column("clean_review"), params)
+        coded = terms.dictionary_encode()
+        row, place, tf = _tally(owner, coded.indices.to_numpy(), len(coded.dictionary))
+        times = batch.column("n_train").to_numpy()[row]
+        df, cf = (np.bincount(place, n, len(coded.dictionary)).astype(np.int64) for n in (times, times * tf))
+        return coded.dictionary, pa.array(df), pa.array(cf)
+
+    train = reviews.where(F.col("n_train") > 0).select("clean_review", "n_train")
+    parts = map_batches(train, (), "term string, df long, cf long", count)
+    return choose_terms(parts.groupBy("term").agg(F.sum("df").alias("df"), F.sum("cf").alias("cf")), n_train, params)
+
+
 def distinct_reviews(rows: DataFrame, key: str = "review_id", text_col: str = "clean_review") -> DataFrame:
     """One row per key with its text (copies share a key and carry equal text)."""
     return rows.groupBy(key).agg(F.first(text_col).alias(text_col))
@@ -292,8 +311,24 @@ def vectorized(docs: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...], ke
     The vectors are those of ``weigh``. Each is made within its batch of rows from a vocabulary that
     every task holds; one of more than ``BROADCAST_TERMS`` terms is joined instead.
     """
+    return unit_vectors(scaled_vectors(docs, vocabulary, keep, key, params))
+
+
+def unit_vectors(scaled: DataFrame) -> DataFrame:
+    """Vectors of unit length from those of ``scaled_vectors``."""
+    others = [c for c in scaled.columns if c not in ("scaled", "norm")]
+    return scaled.select(*others, F.transform("scaled", lambda x: x / F.col("norm")).alias("weight"))
+
+
+def scaled_vectors(docs: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...], key: str = "review_id", params: TfidfParams = TfidfParams()) -> DataFrame:
+    """``vectorized`` with each vector's length (``norm``) apart from its weights (``scaled``).
+
+    A scaled weight depends only on the term and its count, so the same few values come back
+    in all rows, and a stored table takes less than half the space of one with unit-length weights.
+    """
     if params.max_features > BROADCAST_TERMS:
-        return docs.join(weigh(docs, vocabulary, key, params=params), key, "left").select(*keep, *empty_vector_columns())
+        joined = docs.join(weigh(docs, vocabulary, key, params=params), key, "left").select(*keep, *empty_vector_columns())
+        return joined.withColumnRenamed("weight", "scaled").withColumn("norm", F.lit(1.0))
     known = vocabulary.select("term", "term_index", "idf").orderBy("term_index").toArrow().combine_chunks()
     terms, numbers, idf = known["term"].combine_chunks(), known["term_index"].to_numpy(), known["idf"].to_numpy()
 
@@ -305,9 +340,9 @@ def vectorized(docs: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...], ke
         raw = (1.0 + np.log(tf) if params.sublinear_tf else tf) * idf[place]
         norm = np.sqrt(np.bincount(row, raw * raw, len(batch)))
         ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(batch)))]).astype(np.int32)
-        return tuple(pa.ListArray.from_arrays(ends, x) for x in (numbers[place], raw / norm[row]))
+        return *(pa.ListArray.from_arrays(ends, x) for x in (numbers[place], raw)), pa.array(norm)
 
-    return map_batches(docs.select(*dict.fromkeys((*keep, "clean_review"))), keep, "term_index array<int>, weight array<double>", vectors)
+    return map_batches(docs.select(*dict.fromkeys((*keep, "clean_review"))), keep, "term_index array<int>, scaled array<double>, norm double", vectors)
 
 
 def covered_terms(docs: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...], key: str, params: TfidfParams = TfidfParams()) -> DataFrame:

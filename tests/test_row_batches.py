@@ -67,3 +67,22 @@ def test_similar_reviews_are_found_across_tiles(reviews, vocabulary, spark):
     whole = similar.most_similar(vectors, earlier, "hotel").collect()
     tiled = similar.most_similar(vectors, earlier, "hotel", block=3)
     assert_same_rows(tiled.collect(), whole, "tiles")
+
+
+def test_vocabulary_is_summed_within_batches(spark):
+    # Made-up texts; each row stands for as many train rows as its last value says.
+    rows = [("bed bath bed", 2), ("bath view", 1), ("bed bath", 3), ("loud", 0), ("", 1)]
+    reviews = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "review_id long, clean_review string, n_train long").coalesce(1)
+    params = tfidf.TfidfParams(min_df=1)
+    summed = tfidf.fit_on_reviews(reviews, 7, params)
+    joined = tfidf.fit_vocabulary(tfidf.term_counts(reviews, carry=("n_train",), params=params), 7, params)
+    assert_same_rows(summed.collect(), joined.collect(), "vocabulary")
+    assert {r.term: (r.df, r.cf) for r in summed.collect()}["bed"] == (5, 7)
+
+
+def test_stored_weights_repeat_across_reviews(reviews, vocabulary):
+    scaled = tfidf.scaled_vectors(reviews, vocabulary, ("review_id",), params=PARAMS)
+    per_count = scaled.select(F.explode(F.arrays_zip("term_index", "scaled")).alias("e")).select("e.*").distinct().groupBy("term_index").count()
+    assert per_count.agg(F.max("count")).first()[0] <= 8
+    lengths = tfidf.unit_vectors(scaled).where(F.size("weight") > 0).select(F.aggregate("weight", F.lit(0.0), lambda a, x: a + x * x).alias("n"))
+    assert all(r.n == pytest.approx(1.0) for r in lengths.collect())
