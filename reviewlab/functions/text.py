@@ -51,7 +51,7 @@ MISSING_MARKERS = (
 
 # Placeholder phrases removed by cleaning: a plain substring match with exactly
 # one space and no word boundaries, applied after lower-casing.
-PLACEHOLDER_PATTERN = "no positive|no negative"
+PLACEHOLDERS = ("no positive", "no negative")
 
 
 def _col(c: Column | str) -> Column:
@@ -85,8 +85,11 @@ def clean_text(c: Column | str) -> Column:
     Null input cleans to the empty string.
     """
     lowered = F.lower(F.coalesce(_col(c), F.lit("")))
-    no_placeholders = F.regexp_replace(lowered, PLACEHOLDER_PATTERN, " ")
-    letters_only = F.regexp_replace(no_placeholders, "[^a-z]+", " ")
+    # Plain replacements take less time than a pattern. What stands in for a phrase is no space,
+    # so that the words around it never make up another phrase.
+    for phrase in PLACEHOLDERS:
+        lowered = F.replace(lowered, F.lit(phrase), F.lit("|"))
+    letters_only = F.regexp_replace(lowered, "[^a-z]+", " ")
     return F.trim(letters_only)
 
 

@@ -24,7 +24,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "compression": "gzip",
-    "zlib.compress.level": "BEST_SPEED",
+    "zlib.compress.level": "FOUR",
     # Compressed files are read whole, so each one stays small.
     "maxRecordsPerFile": "100000",
 }
