@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from reviewlab import validate
 from reviewlab.operators import split
-from reviewlab.operators.fingerprint import fingerprint_value
+from reviewlab.operators.features import with_corrected_scores
+from reviewlab.operators.fingerprint import fingerprint_value, row_changes
 from reviewlab.plans import jobs, pipeline
 from reviewlab.sources import feature_store
 from reviewlab.sources.files import new_run_dir
@@ -94,3 +95,21 @@ def test_validation_ends_with_a_status(spark):
     valid = f"{new_run_dir(spark, 'test_status')}/valid.parquet"
     jobs.stored_raw(spark, folder).where(F.col("Reviewer_Score").between(2.5, 10.0)).write.parquet(valid)
     assert validate.main([valid, contracts, "--format", "parquet"]) == 0
+
+
+def test_versions_are_corrected_and_compared_without_shuffling_texts(spark):
+    columns = "review_id long, full_review string, Reviewer_Score double, sentiment string"
+    features = spark.createDataFrame([(1, "good", 9.0, "POSITIVE"), (2, "bad", 3.0, "NEGATIVE"), (None, "none", 7.0, "NEUTRAL")], columns)
+    corrections = spark.createDataFrame([(1, 1, 5.0, 1), (2, 1, 6.5, 2), (3, 9, 8.0, 1)], "correction_id long, review_id long, Reviewer_Score double, corrected_at int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both tables were large
+    try:
+        corrected = with_corrected_scores(features, corrections)
+        assert "SortMergeJoin" not in corrected._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r[1:] for r in corrected.collect()) == [("bad", 3.0, "NEGATIVE"), ("good", 6.5, "NEUTRAL"), ("none", 7.0, "NEUTRAL")]
+        changes = row_changes(features, corrected, "review_id")
+        assert tuple(changes.first()) == (3, 0, 0, 1, 2)
+        compared = row_changes(features, features.where("review_id = 1"), "review_id")
+        assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
