@@ -135,8 +135,9 @@ def _predict_batches(rows: DataFrame, model: NaiveBayes) -> DataFrame:
 def predict_sentiment(vectors: DataFrame, uniform_prior: bool = True) -> DataFrame:
     """Fit on the train copies of labelled reviews; predict every test copy."""
     model = fit_naive_bayes(vectors, uniform_prior=uniform_prior)
-    predicted = predict(vectors.where(F.col("n_test") > 0), model).select("review_id", "sentiment", "predicted", "n_test")
-    return copies(predicted, F.col("n_test"), "review_id").drop("n_test")
+    # Copied first: a filter on the number of copies does not reach through a prediction, which would then run twice.
+    tested = copies(vectors.where(F.col("n_test") > 0), F.col("n_test"), "review_id")
+    return predict(tested, model).select("review_id", "sentiment", "predicted")
 
 
 def mean_recall(vectors: DataFrame, model: NaiveBayes) -> tuple[int, float]:

@@ -86,3 +86,11 @@ def test_stored_weights_repeat_across_reviews(reviews, vocabulary):
     assert per_count.agg(F.max("count")).first()[0] <= 8
     lengths = tfidf.unit_vectors(scaled).where(F.size("weight") > 0).select(F.aggregate("weight", F.lit(0.0), lambda a, x: a + x * x).alias("n"))
     assert all(r.n == pytest.approx(1.0) for r in lengths.collect())
+
+
+def test_test_rows_are_predicted_once(spark, reviews, vocabulary):
+    made = tfidf.vectorized(reviews, vocabulary, ("review_id", "sentiment", "n_train", "n_test"), params=PARAMS)
+    vectors = spark.createDataFrame(made.collect(), made.schema)
+    predicted = classifier.predict_sentiment(vectors)
+    assert _plan(predicted).count("MapInArrow") == 1
+    assert predicted.count() == vectors.agg(F.sum("n_test")).first()[0]
